@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import models
+from starmart.plans import analytics, discovery, feed, learning, models
 from starmart.sources.tables import TableStore, fresh_dir, read_table
 
 
@@ -88,3 +88,232 @@ def movie_credit_bridge(spark: SparkSession, base: str) -> DataFrame:
 
 def movie_company_bridge(spark: SparkSession, base: str) -> DataFrame:
     return models.movie_company_bridge(merged(spark, base))
+
+
+# Reports over the merged movies, marts and bridges.
+
+def _exports(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "movie_exports")
+
+
+def _mart_genres(spark: SparkSession, base: str) -> DataFrame:
+    return models.mart_genres(merged(spark, base), languages(spark, base))
+
+
+def _dim_movies(spark: SparkSession, base: str) -> DataFrame:
+    return models.dim_movies(merged(spark, base), languages(spark, base))
+
+
+def genre_year_summary(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.genre_year_summary(_mart_genres(spark, base))
+
+
+def company_revenue_leaders(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.company_revenue_leaders(merged(spark, base), languages(spark, base))
+
+
+def actor_career_span(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.actor_career_span(merged(spark, base))
+
+
+def language_market_share(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.language_market_share(_dim_movies(spark, base))
+
+
+def top_movies_per_year(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.top_movies_per_year(_dim_movies(spark, base))
+
+
+def cumulative_releases_by_year(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.cumulative_releases_by_year(merged(spark, base))
+
+
+def genre_yoy_growth(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.genre_yoy_growth(_mart_genres(spark, base))
+
+
+def genre_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.genre_cooccurrence(merged(spark, base))
+
+
+def actor_pair_collaborations(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.actor_pair_collaborations(merged(spark, base))
+
+
+def genre_language_year_cube(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.genre_language_year_cube(_mart_genres(spark, base))
+
+
+def region_rollup_movies(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.region_rollup_movies(merged(spark, base), read_table(spark, base, "countries"),
+                                          read_table(spark, base, "lang_to_countries"))
+
+
+def language_country_reach(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.language_country_reach(merged(spark, base), read_table(spark, base, "countries"),
+                                            read_table(spark, base, "lang_to_countries"))
+
+
+def runtime_percentiles_by_genre(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.runtime_percentiles_by_genre(_mart_genres(spark, base))
+
+
+def budget_band_returns(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.budget_band_returns(_dim_movies(spark, base))
+
+
+def keyword_frequency(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.keyword_frequency(merged(spark, base))
+
+
+def recommendation_edges(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.recommendation_edges(merged(spark, base))
+
+
+def dangling_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.dangling_recommendations(analytics.recommendation_edges(merged(spark, base)))
+
+
+def reciprocal_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    m = merged(spark, base)
+    return analytics.reciprocal_recommendations(analytics.recommendation_edges(m), m)
+
+
+def status_by_year(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.status_by_year(merged(spark, base))
+
+
+def movies_by_release_month(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.movies_by_release_month(merged(spark, base))
+
+
+def actor_genre_affinity(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.actor_genre_affinity(merged(spark, base))
+
+
+def fanout_size_report(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.fanout_size_report(merged(spark, base))
+
+
+def unmatched_language_codes(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.unmatched_language_codes(merged(spark, base), languages(spark, base))
+
+
+def lookup_seed_audit(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.lookup_seed_audit(languages(spark, base), read_table(spark, base, "countries"),
+                                       read_table(spark, base, "lang_to_countries"))
+
+
+def stratified_movie_sample(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.stratified_movie_sample(merged(spark, base))
+
+
+def validate_movie_records(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Quarantine table of failed raw records, written beside the raw table."""
+    bad = analytics.validate_movie_records(read_table(spark, base, "movies"))
+    return _store(spark, target).write("movies_quarantine", bad)
+
+
+def data_quality_profile(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.data_quality_profile(read_table(spark, base, "movies"))
+
+
+# Graph, similarity, search and approximate queries.
+
+def recommendation_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    return discovery.recommendation_pagerank(merged(spark, base))
+
+
+def recommendation_components(spark: SparkSession, base: str) -> DataFrame:
+    return discovery.recommendation_components(merged(spark, base))
+
+
+def co_credit_components(spark: SparkSession, base: str) -> DataFrame:
+    return discovery.co_credit_components(merged(spark, base))
+
+
+def heavy_hitter_actors(spark: SparkSession, base: str) -> DataFrame:
+    return discovery.heavy_hitter_actors(merged(spark, base))
+
+
+def approx_distinct_actors_by_year(spark: SparkSession, base: str) -> DataFrame:
+    return discovery.approx_distinct_actors_by_year(merged(spark, base))
+
+
+def approx_budget_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return discovery.approx_budget_quantiles(merged(spark, base))
+
+
+def near_duplicate_overviews(spark: SparkSession, base: str) -> DataFrame:
+    return discovery.near_duplicate_overviews(merged(spark, base))
+
+
+def title_word_index(spark: SparkSession, base: str) -> DataFrame:
+    return discovery.title_word_index(merged(spark, base))
+
+
+def duplicate_title_groups(spark: SparkSession, base: str) -> DataFrame:
+    return discovery.duplicate_title_groups(merged(spark, base))
+
+
+# Learned models.
+
+def revenue_regression(spark: SparkSession, base: str) -> DataFrame:
+    m = merged(spark, base)
+    return learning.revenue_regression(models.dim_movies(m, languages(spark, base)), m)
+
+
+def genre_from_overview_classifier(spark: SparkSession, base: str) -> DataFrame:
+    return learning.genre_from_overview_classifier(merged(spark, base))
+
+
+def movie_profile_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return learning.movie_profile_clusters(merged(spark, base))
+
+
+# The export feed.
+
+def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    return feed.late_arrival_report(_exports(spark, base))
+
+
+def popularity_moving_average(spark: SparkSession, base: str) -> DataFrame:
+    return feed.popularity_moving_average(_exports(spark, base))
+
+
+def popularity_spikes(spark: SparkSession, base: str) -> DataFrame:
+    return feed.popularity_spikes(_exports(spark, base))
+
+
+def movie_status_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    return _store(spark, target).write("movie_status_history", feed.movie_status_history(_exports(spark, base)))
+
+
+def daily_active_movies(spark: SparkSession, base: str) -> DataFrame:
+    return feed.daily_active_movies(_exports(spark, base), merged(spark, base))
+
+
+def approx_daily_distinct_movies(spark: SparkSession, base: str) -> DataFrame:
+    return feed.approx_daily_distinct_movies(_exports(spark, base))
+
+
+def weekly_genre_popularity(spark: SparkSession, base: str) -> DataFrame:
+    return feed.weekly_genre_popularity(_exports(spark, base), models.movie_genre_bridge(merged(spark, base)))
+
+
+def popularity_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return feed.popularity_forecast(_exports(spark, base))
+
+
+def upsert_movie_exports(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Merged table updated with the latest exported measures, plus a side report of unknown ids."""
+    store = _store(spark, target)
+    m = store.write("merged_movies", merged(spark, base))
+    exports = _exports(spark, base)
+    store.write("orphan_exports", feed.orphan_exports(m, exports))
+    return store.write("merged_movies", feed.upsert_movie_exports(m, exports))
+
+
+def merged_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
+    m = merged(spark, base)
+    return feed.merged_snapshot_diff(m, feed.upsert_movie_exports(m, _exports(spark, base)))
