@@ -68,6 +68,18 @@ class _Fs:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(jp) if s.isDirectory())
 
+    def file_stamps(self, paths: list[str]) -> list[str]:
+        """'path|length|modification time' of every file under ``paths`` (recursively)."""
+        out = []
+        for p in paths:
+            jp = self._path(p)
+            fs = self._fs(jp)
+            it = fs.listFiles(jp, True)
+            while it.hasNext():
+                s = it.next()
+                out.append(f"{s.getPath().toString()}|{s.getLen()}|{s.getModificationTime()}")
+        return out
+
     def write_text(self, p: str, text: str) -> None:
         jp = self._path(p)
         out = self._fs(jp).create(jp, True)
