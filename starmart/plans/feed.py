@@ -8,6 +8,7 @@ at most one row per calendar day in its window.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,8 +134,8 @@ def orphan_exports(merged: DataFrame, exports: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.count(F.lit(1)).alias("rows")))
 
 
-@F.pandas_udf("string")
-def double_text(s):
+@F.pandas_udf(T.StringType())
+def double_text(s: pd.Series) -> pd.Series:
     """Shortest text that reads back as the same double (Python ``repr``), Arrow-batched."""
     return s.map(lambda v: None if v != v or v is None else repr(float(v)))
 

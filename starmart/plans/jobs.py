@@ -317,3 +317,48 @@ def upsert_movie_exports(spark: SparkSession, base: str, target: str | None = No
 def merged_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
     m = merged(spark, base)
     return feed.merged_snapshot_diff(m, feed.upsert_movie_exports(m, _exports(spark, base)))
+
+
+# Checks and extracts of the published star.
+
+def star_integrity_check(spark: SparkSession, base: str) -> DataFrame:
+    """Duplicate dimension keys and unresolved fact keys of the star built from ``base``."""
+    from starmart.plans import refresh
+
+    m = merged(spark, base)
+    return refresh.star_integrity_check(models.dim_movies(m, languages(spark, base)), models.dim_credits(m),
+                                        models.dim_genres(m), models.dim_production_companies(m),
+                                        models.fct_movies_data(m))
+
+
+def surrogate_key_collisions(spark: SparkSession, base: str) -> DataFrame:
+    """Key values of any dimension that belong to two or more distinct natural values."""
+    from pyspark.sql import functions as F
+
+    m = merged(spark, base)
+    dims = [
+        ("dim_movies", models.dim_movies(m, languages(spark, base)), "movie_id", ["id", "title"]),
+        ("dim_credits", models.dim_credits(m), "credits_id", ["credits"]),
+        ("dim_genres", models.dim_genres(m), "genre_id", ["genre"]),
+        ("dim_production_companies", models.dim_production_companies(m), "production_company_id",
+         ["production_company"]),
+    ]
+    out = None
+    for name, dim, key, natural in dims:
+        c = (dim.groupBy(key).agg(F.count_distinct(F.struct(*natural)).alias("natural_values"))
+             .where(F.col("natural_values") > 1)
+             .select(F.lit(name).alias("dimension"), F.col(key).alias("key_value"), "natural_values"))
+        out = c if out is None else out.unionByName(c)
+    return out
+
+
+def export_reporting_extracts(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The four marts written as headed CSV folders, with the rows each holds."""
+    from starmart.plans import refresh
+
+    m, langs = merged(spark, base), languages(spark, base)
+    marts = {"mart_movies": models.mart_movies(models.dim_movies(m, langs)),
+             "mart_genres": models.mart_genres(m, langs),
+             "mart_productions": models.mart_productions(m, langs),
+             "mart_actors": models.mart_actors(m, langs)}
+    return refresh.export_reporting_extracts(spark, marts, _store(spark, target))
