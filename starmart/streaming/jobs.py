@@ -57,8 +57,10 @@ class AppendOnlyDistinct:
     same output.
     """
 
-    def __init__(self, spark: SparkSession, path: str, day_col: str):
-        self.spark, self.path, self.day_col = spark, path.rstrip("/"), day_col
+    def __init__(self, spark: SparkSession, path: str, day_col: str, schema: T.StructType):
+        self.spark, self.path, self.day_col, self.schema = spark, path.rstrip("/"), day_col, schema
+        self._stored_schema = T.StructType(list(schema.fields) + [T.StructField("_month", T.StringType()),
+                                                                  T.StructField("batch_id", T.LongType())])
 
     def _month(self):
         return F.date_format(F.col(self.day_col), "yyyy-MM")
@@ -66,7 +68,7 @@ class AppendOnlyDistinct:
     def stored(self) -> DataFrame | None:
         if not _exists(self.spark, self.path):
             return None
-        return self.spark.read.option("basePath", self.path).parquet(self.path)
+        return self.spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(self.path)
 
     def read_days(self, cols: list[str], days: list, before_batch: int | None = None) -> DataFrame | None:
         """Stored rows of the given days (optionally only from batches before ``before_batch``)."""
@@ -74,13 +76,13 @@ class AppendOnlyDistinct:
         if seen is None:
             return None
         months = sorted({d.strftime("%Y-%m") for d in days})
-        seen = seen.where(F.col("_month").cast("string").isin(months) & F.col(self.day_col).isin(days))
+        seen = seen.where(F.col("_month").isin(months) & F.col(self.day_col).isin(days))
         if before_batch is not None:
             seen = seen.where(F.col("batch_id") < before_batch)
         return seen.select(*cols)
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = batch.dropDuplicates()
+        rows = batch.select(*self.schema.fieldNames()).dropDuplicates()
         cols = rows.columns
         days = [r[0] for r in rows.select(self.day_col).distinct().collect()]  # at most one row per calendar day
         seen = self.read_days(cols, days, before_batch=batch_id) if days else None
@@ -90,7 +92,8 @@ class AppendOnlyDistinct:
         out = f"{self.path}/batch_id={batch_id}"
         rows.withColumn("_month", self._month()).repartition("_month") \
             .write.mode("overwrite").partitionBy("_month").parquet(out)
-        return self.spark.read.parquet(out).select(*cols)
+        month_schema = T.StructType(list(self.schema.fields) + [T.StructField("_month", T.StringType())])
+        return self.spark.read.schema(month_schema).parquet(out).select(*cols)
 
     def read(self, cols: list[str]) -> DataFrame:
         seen = self.stored()
@@ -103,7 +106,7 @@ def stream_dedup_exports(spark: SparkSession, source: str, glob: str | None = "m
                          target: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Each distinct export row once, in an append-only table, whatever the batch order."""
     target = target or fresh_dir(spark, "stream-dedup")
-    table = AppendOnlyDistinct(spark, f"{target}/exports_distinct", "export_day")
+    table = AppendOnlyDistinct(spark, f"{target}/exports_distinct", "export_day", feed.FEED_SCHEMA)
     src = stream_source(spark, source, feed.FEED_SCHEMA, glob, files_per_batch).select(*feed.FEED_COLUMNS)
     run_batches(src, lambda b, i: table.add(b, i), f"{target}/_checkpoints/dedup")
     return table.read(feed.FEED_COLUMNS)
@@ -202,8 +205,8 @@ def stream_daily_popularity(spark: SparkSession, source: str, glob: str | None =
     """
     target = target or fresh_dir(spark, "stream-daily")
     store = TableStore(spark, target)
-    distinct = AppendOnlyDistinct(spark, f"{target}/exports_distinct", "export_day")
-    late = AppendOnlyDistinct(spark, f"{target}/late_rows", "export_day")
+    distinct = AppendOnlyDistinct(spark, f"{target}/exports_distinct", "export_day", feed.FEED_SCHEMA)
+    late = AppendOnlyDistinct(spark, f"{target}/late_rows", "export_day", feed.FEED_SCHEMA)
     src = stream_source(spark, source, feed.FEED_SCHEMA, glob, files_per_batch).select(*feed.FEED_COLUMNS)
     ok = on_time(allowed_late_days)
 
