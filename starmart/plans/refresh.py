@@ -38,16 +38,19 @@ class IntegrityError(RuntimeError):
 def type_raw_movies(text: DataFrame, markers=MISSING_MARKERS) -> DataFrame:
     """Raw text columns to the raw movie types: markers become NULL, id long, measures double.
 
-    ``release_date`` stays text; columns the models do not know are kept as text.
+    ``release_date`` stays text; raw columns missing from the input are NULL,
+    and columns the models do not know are kept as text after them.
     """
     clean = null_markers(text, markers)
     cols = []
     for c in clean.columns:
         t = models.RAW_TYPES.get(c)
         cols.append(F.col(c).try_cast(t).alias(c) if t is not None and not isinstance(t, T.StringType) else F.col(c))
-    known = [c for c in models.RAW_COLUMNS if c in clean.columns]
+    typed = clean.select(*cols)
+    known = [F.col(c) if c in clean.columns else F.lit(None).cast(models.RAW_TYPES[c]).alias(c)
+             for c in models.RAW_COLUMNS]
     extra = [c for c in clean.columns if c not in models.RAW_TYPES]
-    return clean.select(*cols).select(*known, *extra)
+    return typed.select(*known, *extra)
 
 
 def ingest_movies_archive(spark: SparkSession, archives, store: TableStore, member: str = "movies.csv",
@@ -278,7 +281,10 @@ def export_reporting_extracts(spark: SparkSession, marts: dict[str, DataFrame],
 
 
 def read_extract(spark: SparkSession, store: TableStore, name: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV extract back with the rules it was written with."""
+    """Read a CSV extract back with the rules it was written with.
+
+    An empty unquoted field is NULL and a quoted empty field is the empty string.
+    """
     return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("quote", '"')
-            .option("escape", '"').option("nullValue", "").option("emptyValue", "").option("mode", "FAILFAST")
+            .option("escape", '"').option("nullValue", None).option("emptyValue", "").option("mode", "FAILFAST")
             .option("dateFormat", "yyyy-MM-dd").csv(store.current_path(name)))
