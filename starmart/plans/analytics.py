@@ -55,21 +55,30 @@ def company_revenue_leaders(merged: DataFrame, languages: DataFrame, top: int =
                           "revenue_total", "mean_percent_return")
 
 
+def _credit_genre_base(merged: DataFrame) -> DataFrame:
+    """One projection of the merged movies with distinct credit and genre token arrays.
+
+    Every branch of a query starts from this same subplan, so Spark computes
+    the merge's shuffle once and reuses it instead of re-merging per branch.
+    """
+    return merged.where(F.col("id").isNotNull()).select(
+        "id", "release_date",
+        F.coalesce(distinct_tokens("credits"), F.array().cast("array<string>")).alias("_credits"),
+        F.coalesce(distinct_tokens("genres"), F.array().cast("array<string>")).alias("_genres"))
+
+
 def actor_career_span(merged: DataFrame) -> DataFrame:
-    """First and last release, movie count and distinct genre count per credit token."""
-    credits = models.movie_credit_bridge(merged).select("id", F.col("credit").alias("actor"))
-    genres = models.movie_genre_bridge(merged).select("id", "genre")
-    dates = merged.where(F.col("id").isNotNull()).select("id", "release_date")
-    span = (credits.join(dates, "id")
-            .groupBy("actor")
-            .agg(F.min("release_date").alias("first_release"),
-                 F.max("release_date").alias("last_release"),
-                 F.count(F.lit(1)).alias("movies")))
-    n_genres = (credits.join(genres, "id").select("actor", "genre").distinct()
-                .groupBy("actor").agg(F.count(F.lit(1)).alias("genres")))
-    return (span.join(n_genres, "actor", "left")
-            .select("actor", "first_release", "last_release", "movies",
-                    F.coalesce("genres", F.lit(0)).cast("long").alias("genres")))
+    """First and last release, movie count and distinct genre count per credit token.
+
+    One aggregation over (actor, movie, genre) rows: each movie's credits are
+    crossed with its own genre list in place, so the merge runs once.
+    """
+    rows = (_credit_genre_base(merged)
+            .select("id", "release_date", F.explode("_credits").alias("actor"), "_genres")
+            .select("id", "release_date", "actor", F.explode_outer("_genres").alias("genre")))
+    return rows.groupBy("actor").agg(
+        F.min("release_date").alias("first_release"), F.max("release_date").alias("last_release"),
+        F.count_distinct("id").alias("movies"), F.count_distinct("genre").alias("genres"))
 
 
 def language_market_share(dim_movie: DataFrame) -> DataFrame:
@@ -117,11 +126,16 @@ def genre_yoy_growth(mart_genre: DataFrame) -> DataFrame:
 
 
 def genre_cooccurrence(merged: DataFrame) -> DataFrame:
-    """Movies listing each unordered pair of distinct genre tokens."""
-    g = models.movie_genre_bridge(merged).select("id", "genre")
-    a, b = g.alias("a"), g.alias("b")
-    pairs = a.join(b, (F.col("a.id") == F.col("b.id")) & (F.col("a.genre") < F.col("b.genre")))
-    return (pairs.groupBy(F.col("a.genre").alias("genre_a"), F.col("b.genre").alias("genre_b"))
+    """Movies listing each unordered pair of distinct genre tokens.
+
+    Pairs are formed inside each movie's (short) genre list with array
+    functions, so there is no self-join and no second pass over the movies.
+    """
+    g = merged.where(F.col("id").isNotNull() & F.col("genres").isNotNull()).select(
+        distinct_tokens("genres").alias("g"))
+    pairs = F.flatten(F.transform("g", lambda a: F.transform(
+        F.filter("g", lambda b: b > a), lambda b: F.struct(a.alias("genre_a"), b.alias("genre_b")))))
+    return (g.select(F.explode(pairs).alias("p")).groupBy("p.genre_a", "p.genre_b")
             .agg(F.count(F.lit(1)).alias("movies")))
 
 
@@ -129,11 +143,12 @@ def actor_pair_collaborations(merged: DataFrame, min_movies: int = 2) -> DataFra
     """Unordered pairs of credit tokens credited together on at least ``min_movies`` movies.
 
     People credited on fewer than ``min_movies`` movies cannot be in such a
-    pair, so they are removed before the per-movie self-join.
+    pair, so they are removed before the per-movie self-join. Both sides of
+    the join come from one exploded projection partitioned by movie id.
     """
-    c = models.movie_credit_bridge(merged).select("id", F.col("credit").alias("actor"))
+    c = _credit_genre_base(merged).select("id", F.explode("_credits").alias("actor"))
     busy = c.groupBy("actor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_movies).select("actor")
-    c = c.join(busy, "actor")
+    c = c.join(busy, "actor", "left_semi")
     a, b = c.alias("a"), c.alias("b")
     pairs = a.join(b, (F.col("a.id") == F.col("b.id")) & (F.col("a.actor") < F.col("b.actor")))
     return (pairs.groupBy(F.col("a.actor").alias("actor_a"), F.col("b.actor").alias("actor_b"))
@@ -227,13 +242,16 @@ def keyword_frequency(merged: DataFrame) -> DataFrame:
 
 
 def recommendation_edges(merged: DataFrame) -> DataFrame:
-    """Distinct directed (src, dst) edges from the recommendation lists, with dst_known."""
-    m = merged.where(F.col("id").isNotNull())
+    """Distinct directed (src, dst) edges from the recommendation lists, with dst_known.
+
+    The edges and the known ids come from the same exploded projection of the
+    merged movies, so both read one merge.
+    """
     toks = F.filter(split_list("recommendations"), lambda t: t.rlike("^[0-9]+$"))
-    edges = (m.select(F.col("id").alias("src"), F.explode(toks).alias("_t"))
-             .select("src", F.col("_t").try_cast("long").alias("dst"))
+    x = merged.where(F.col("id").isNotNull()).select(F.col("id").alias("src"), F.explode_outer(toks).alias("_t"))
+    edges = (x.select("src", F.col("_t").try_cast("long").alias("dst"))
              .where(F.col("dst").isNotNull()).distinct())
-    known = m.select(F.col("id").alias("dst"), F.lit(True).alias("_known"))
+    known = x.select(F.col("src").alias("dst")).distinct().withColumn("_known", F.lit(True))
     return edges.join(known, "dst", "left").select(
         "src", "dst", F.coalesce("_known", F.lit(False)).alias("dst_known"))
 
@@ -271,10 +289,14 @@ def movies_by_release_month(merged: DataFrame) -> DataFrame:
 
 
 def actor_genre_affinity(merged: DataFrame) -> DataFrame:
-    """Movies per (credit token, genre token) and whether it is the actor's top genre."""
-    c = models.movie_credit_bridge(merged).select("id", F.col("credit").alias("actor"))
-    g = models.movie_genre_bridge(merged).select("id", "genre")
-    per = c.join(g, "id").groupBy("actor", "genre").agg(F.count(F.lit(1)).alias("movies"))
+    """Movies per (credit token, genre token) and whether it is the actor's top genre.
+
+    Each movie's credits are crossed with its own (short) genre list in place,
+    so no join is needed.
+    """
+    per = (_credit_genre_base(merged).select(F.explode("_credits").alias("actor"), "_genres")
+           .select("actor", F.explode("_genres").alias("genre"))
+           .groupBy("actor", "genre").agg(F.count(F.lit(1)).alias("movies")))
     # An actor has at most a handful of genres, so the per-actor window is small.
     best = F.max("movies").over(Window.partitionBy("actor"))
     return per.select("actor", "genre", "movies", (F.col("movies") == best).alias("is_top"))
