@@ -96,9 +96,34 @@ def merge_movie_records(movies: DataFrame) -> DataFrame:
     return merge_duplicates(dated, "id", MERGED_COLUMNS).select(*MERGED_COLUMNS)
 
 
-def stg_movies(merged: DataFrame) -> DataFrame:
-    """One row per movie and distinct (credit, company, genre) token combination."""
-    return fan_out(merged, "id", {lst: cols[0] for lst, cols in TOKEN_LISTS.items()})
+def fanout_partitions(merged: DataFrame, rows_per_partition: int = 2_000_000) -> int:
+    """Partitions that keep the staging product near ``rows_per_partition`` rows per task.
+
+    The product can be tens of times larger than the merged table, and its
+    size is only known after the explode; one narrow aggregation over the
+    merged table gives it up front.
+    """
+    has_id = F.col("id").isNotNull()
+
+    def n(c):
+        return F.when(has_id & F.col(c).isNotNull(), F.size(distinct_tokens(c))).otherwise(F.lit(1)).cast("long")
+
+    total = merged.select((n("credits") * n("production_companies") * n("genres")).alias("r")) \
+                  .agg(F.sum("r")).first()[0] or 0
+    return max(1, -(-int(total) // rows_per_partition))
+
+
+def _spread(merged: DataFrame, partitions: int | None) -> DataFrame:
+    return merged.repartition(partitions, "id") if partitions else merged
+
+
+def stg_movies(merged: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per movie and distinct (credit, company, genre) token combination.
+
+    With ``partitions``, movies are first spread over that many tasks by id,
+    so the product's rows are generated evenly across the cluster.
+    """
+    return fan_out(_spread(merged, partitions), "id", {lst: cols[0] for lst, cols in TOKEN_LISTS.items()})
 
 
 def enrich_language(merged: DataFrame, languages: DataFrame) -> DataFrame:
@@ -142,19 +167,20 @@ def dim_production_companies(merged: DataFrame) -> DataFrame:
     return token_dimension(merged, "production_companies")
 
 
-def fct_movies_data(merged: DataFrame) -> DataFrame:
+def fct_movies_data(merged: DataFrame, partitions: int | None = None) -> DataFrame:
     """Factless fact at staging grain: release date and four foreign keys.
 
     Keys are hashed in place instead of joined: a key is a pure function of its
     natural value, and a NULL value gives a NULL key. Lists are hashed before
     the explode, so the product carries 32-character keys instead of movie text.
+    ``partitions`` spreads movies over that many tasks first, as for staging.
     """
     has_id = F.col("id").isNotNull()
 
     def hashed(list_col):
         return F.when(has_id, F.transform(distinct_tokens(list_col), lambda t: F.md5(t)))
 
-    base = merged.select(
+    base = _spread(merged, partitions).select(
         "release_date",
         F.when(has_id, surrogate_key("id", "title")).alias("movie_id"),
         hashed("credits").alias("_c"),

@@ -131,12 +131,14 @@ def build_models(spark: SparkSession, store: TableStore, run: _Run | None = None
     raw = store.read(RAW_TABLE)
     langs = store.read("languages")
     merged = run.table(MERGED_TABLE, lambda: models.merge_movie_records(raw))
-    run.table("stg_movies", lambda: models.stg_movies(merged))
+    spread = models.fanout_partitions(merged)
+    spread = spread if spread > merged.rdd.getNumPartitions() else None
+    run.table("stg_movies", lambda: models.stg_movies(merged, spread))
     dim_movie = run.table("dim_movies", lambda: models.dim_movies(merged, langs))
     dim_credit = run.table("dim_credits", lambda: models.dim_credits(merged))
     dim_genre = run.table("dim_genres", lambda: models.dim_genres(merged))
     dim_company = run.table("dim_production_companies", lambda: models.dim_production_companies(merged))
-    fact = run.table("fct_movies_data", lambda: models.fct_movies_data(merged))
+    fact = run.table("fct_movies_data", lambda: models.fct_movies_data(merged, spread))
     run.table("mart_movies", lambda: models.mart_movies(dim_movie))
     run.table("mart_genres", lambda: models.mart_genres(merged, langs))
     run.table("mart_productions", lambda: models.mart_productions(merged, langs))

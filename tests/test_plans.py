@@ -60,3 +60,13 @@ def test_scans_read_only_needed_columns(inputs):
     text = plan(models.dim_genres(merged))
     read = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert set(c.split(":")[0] for c in read.split(",")) == {"id", "genres", "release_date"}
+
+
+def test_fanout_partitions_spread_the_product(inputs):
+    merged, _ = inputs
+    n = models.stg_movies(merged).count()
+    parts = models.fanout_partitions(merged, rows_per_partition=max(1, n // 10))
+    assert 10 <= parts <= 11
+    spread = models.stg_movies(merged, parts)
+    assert spread.rdd.getNumPartitions() == parts
+    assert spread.count() == n
