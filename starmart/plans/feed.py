@@ -175,13 +175,18 @@ def approx_daily_distinct_movies(exports: DataFrame) -> DataFrame:
 
 
 def weekly_genre_popularity(exports: DataFrame, genre_bridge: DataFrame) -> DataFrame:
-    """Mean non-NULL popularity per genre and week (Monday), counting a movie in each of its genres."""
-    e = dedup_exports(exports).where(F.col("popularity").isNotNull()) \
-                              .select("id", week_start("export_day").alias("week"), "popularity")
-    j = e.join(genre_bridge.select("id", "genre"), "id")
-    return j.groupBy("genre", "week").agg(F.count(F.lit(1)).alias("rows"),
-                                          F.avg("popularity").alias("avg_popularity"))
+    """Mean non-NULL popularity per genre and week (Monday), counting a movie in each of its genres.
 
+    The feed is first reduced to one (sum, count) per movie and week, so a
+    movie with a large share of the feed sends at most one row per week into
+    the join with its genres; the mean is then rebuilt from the sums.
+    """
+    per_week = (dedup_exports(exports).where(F.col("popularity").isNotNull())
+                .groupBy("id", week_start("export_day").alias("week"))
+                .agg(F.sum("popularity").alias("_s"), F.count(F.lit(1)).alias("_n")))
+    j = per_week.join(genre_bridge.select("id", "genre"), "id")
+    return j.groupBy("genre", "week").agg(F.sum("_n").alias("rows"),
+                                          (F.sum("_s") / F.sum("_n")).alias("avg_popularity"))
 
 def popularity_forecast(exports: DataFrame, horizon: int = 7) -> DataFrame:
     """Forecast each movie's popularity for the ``horizon`` days after its last export day.

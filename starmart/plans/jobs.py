@@ -286,7 +286,14 @@ def popularity_spikes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def movie_status_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    return _store(spark, target).write("movie_status_history", feed.movie_status_history(_exports(spark, base)))
+    """Type-2 status history; an existing history under ``target`` is extended with the feed's new days."""
+    store = _store(spark, target)
+    exports = _exports(spark, base)
+    if store.exists("movie_status_history"):
+        history = feed.merge_status_history(store.read("movie_status_history"), exports)
+    else:
+        history = feed.movie_status_history(exports)
+    return store.write("movie_status_history", history)
 
 
 def daily_active_movies(spark: SparkSession, base: str) -> DataFrame:

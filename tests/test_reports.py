@@ -73,3 +73,18 @@ CASES = [
 def test_query_matches_sql(spark, job, query, folder):
     base = os.path.join(data_root(), folder)
     assert_same(job(spark, base), base, query)
+
+
+def test_status_history_merge_equals_full_rebuild(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.plans import feed
+    from tests.oracle import rows
+
+    base = os.path.join(data_root(), "odd")
+    exports = spark.read.parquet(f"{base}/movie_exports.parquet")
+    first = feed.movie_status_history(exports.where(F.col("export_day") < "2024-07-01"))
+    merged = feed.merge_status_history(first, exports)
+    assert rows(merged.toPandas()) == rows(feed.movie_status_history(exports).toPandas())
+    again = feed.merge_status_history(merged, exports)
+    assert rows(again.toPandas()) == rows(merged.toPandas())
