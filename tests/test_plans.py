@@ -24,6 +24,7 @@ def shuffles(text: str) -> int:
 
 @pytest.fixture(scope="module")
 def inputs(spark):
+    spark.catalog.clearCache()
     base = os.path.join(data_root(), "sf0.01")
     return jobs.merged(spark, base), jobs.languages(spark, base)
 
