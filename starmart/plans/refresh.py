@@ -247,7 +247,7 @@ def incremental_refresh(spark: SparkSession, store: TableStore, new_raw: DataFra
     old_keys = _keep_ids(store.read("dim_movies"), affected).select("movie_id")
     old_fact = store.read("fct_movies_data")
     drop_null_key = affected.where(F.col("id").isNull()).limit(1).count() > 0
-    kept_fact = old_fact.join(old_keys, "movie_id", "left_anti")
+    kept_fact = old_fact.join(old_keys, "movie_id", "left_anti").select(*old_fact.columns)
     if drop_null_key:
         kept_fact = kept_fact.where(F.col("movie_id").isNotNull())
     swap("stg_movies", models.stg_movies(fresh))
