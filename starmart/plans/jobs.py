@@ -90,6 +90,10 @@ def movie_company_bridge(spark: SparkSession, base: str) -> DataFrame:
     return models.movie_company_bridge(merged(spark, base))
 
 
+def movie_keyword_bridge(spark: SparkSession, base: str) -> DataFrame:
+    return models.movie_keyword_bridge(merged(spark, base))
+
+
 # Reports over the merged movies, marts and bridges.
 
 def _exports(spark: SparkSession, base: str) -> DataFrame:

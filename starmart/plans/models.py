@@ -234,3 +234,7 @@ def movie_credit_bridge(merged: DataFrame) -> DataFrame:
 
 def movie_company_bridge(merged: DataFrame) -> DataFrame:
     return token_bridge(merged, "id", "production_companies", "production_company")
+
+
+def movie_keyword_bridge(merged: DataFrame) -> DataFrame:
+    return token_bridge(merged, "id", "keywords", "keyword")

@@ -18,10 +18,6 @@ def _num(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
 
 
-_TEXT = ["title", "genres", "original_language", "overview", "production_companies", "status",
-         "tagline", "credits", "keywords", "recommendations", "poster_path", "backdrop_path"]
-_NUM = ["popularity", "budget", "revenue", "runtime", "vote_average", "vote_count"]
-
 # Raw records with markers and NaN as NULL, all twenty columns, repeats kept.
 NORMALIZED_CTE = (
     "N AS (SELECT id, " + _txt("title") + ", " + _txt("genres") + ", " + _txt("original_language") + ", "
@@ -140,3 +136,4 @@ def _bridge_sql(list_col: str, out: str) -> str:
 MOVIE_GENRE_BRIDGE_SQL = _bridge_sql("genres", "genre")
 MOVIE_CREDIT_BRIDGE_SQL = _bridge_sql("credits", "credit")
 MOVIE_COMPANY_BRIDGE_SQL = _bridge_sql("production_companies", "production_company")
+MOVIE_KEYWORD_BRIDGE_SQL = _bridge_sql("keywords", "keyword")

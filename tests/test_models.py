@@ -22,6 +22,7 @@ CASES = [
     ("movie_genre_bridge", sql.MOVIE_GENRE_BRIDGE_SQL),
     ("movie_credit_bridge", sql.MOVIE_CREDIT_BRIDGE_SQL),
     ("movie_company_bridge", sql.MOVIE_COMPANY_BRIDGE_SQL),
+    ("movie_keyword_bridge", sql.MOVIE_KEYWORD_BRIDGE_SQL),
 ]
 
 
