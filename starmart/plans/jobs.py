@@ -252,6 +252,10 @@ def near_duplicate_overviews(spark: SparkSession, base: str) -> DataFrame:
     return discovery.near_duplicate_overviews(merged(spark, base))
 
 
+def similar_movies_by_keywords(spark: SparkSession, base: str) -> DataFrame:
+    return discovery.similar_movies_by_keywords(merged(spark, base))
+
+
 def title_word_index(spark: SparkSession, base: str) -> DataFrame:
     return discovery.title_word_index(merged(spark, base))
 

@@ -223,3 +223,26 @@ def test_popularity_forecast_shape(spark, base):
     movies = feed.daily_popularity(exports).select("id").distinct().count()
     assert f.count() == 7 * movies
     assert f.where("forecast_popularity < 0").count() == 0
+
+
+@pytest.mark.parametrize("common_over", [3, 40, 10**9])
+def test_similar_movies_match_brute_force(spark, common_over):
+    merged = jobs.merged(spark, os.path.join(data_root(), "sf0.001"))
+    sets = {}
+    for r in merged.where("id IS NOT NULL AND keywords IS NOT NULL").select("id", "keywords").collect():
+        s = {t for t in r["keywords"].split("-") if t}
+        if s:
+            sets[r["id"]] = s
+    want = {}
+    for a, sa in sets.items():
+        scored = []
+        for b, sb in sets.items():
+            if a != b and sa & sb:
+                scored.append((-len(sa & sb) / len(sa | sb), b, len(sa & sb)))
+        for rank, (neg, b, shared) in enumerate(sorted(scored)[:10], start=1):
+            want[(a, rank)] = (b, shared, -neg)
+    got = {(r["id"], r["rank"]): (r["similar_id"], r["shared"], r["similarity"])
+           for r in discovery.similar_movies_by_keywords(merged, common_over=common_over).collect()}
+    assert set(got) == set(want)
+    for k, (b, shared, sim) in want.items():
+        assert got[k][0] == b and got[k][1] == shared and math.isclose(got[k][2], sim, rel_tol=1e-12)
