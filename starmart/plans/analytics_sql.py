@@ -358,3 +358,24 @@ PERCENT_RETURN_SQL = (f"WITH {MERGED_CTE} SELECT id, revenue, budget, CASE WHEN
                       "AND budget IS NOT NULL AND budget <> 0 THEN (revenue / budget - 1) * 100 END "
                       "AS percent_pure_income FROM M")
 REGRAIN_SQL = f"WITH {MERGED_CTE} SELECT * FROM M"
+
+SIMILAR_MOVIES_BY_KEYWORDS_SQL = (
+    f"WITH {MERGED_CTE}, K AS (SELECT DISTINCT id, unnest(string_split(keywords, '-')) AS k FROM M "
+    "WHERE id IS NOT NULL AND keywords IS NOT NULL), KS AS (SELECT * FROM K WHERE k <> ''), "
+    "SZ AS (SELECT id, count(*) AS n FROM KS GROUP BY id), "
+    "P AS (SELECT a.id, b.id AS other, count(*) AS shared FROM KS a JOIN KS b ON a.k = b.k AND a.id <> b.id "
+    "GROUP BY 1, 2), "
+    "S AS (SELECT P.id, P.other, P.shared, P.shared / (sa.n + sb.n - P.shared) AS similarity FROM P "
+    "JOIN SZ sa ON sa.id = P.id JOIN SZ sb ON sb.id = P.other), "
+    "R AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, other) AS rank FROM S) "
+    "SELECT id, other AS similar_id, CAST(rank AS INTEGER) AS rank, CAST(shared AS INTEGER) AS shared, similarity "
+    "FROM R WHERE rank <= 10")
+
+SURROGATE_KEY_COLLISIONS_SQL = (
+    f"WITH {_BASE}, DMK AS (SELECT md5(coalesce(CAST(id AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' || "
+    "coalesce(title, '_dbt_utils_surrogate_key_null_')) AS k, id, title FROM M), "
+    "TOK AS (SELECT 'dim_credits' AS d, tok FROM TC UNION ALL SELECT 'dim_genres', tok FROM TG "
+    "UNION ALL SELECT 'dim_production_companies', tok FROM TP) "
+    "SELECT 'dim_movies' AS dimension, k AS key_value, count(DISTINCT (id, title)) AS natural_values FROM DMK "
+    "GROUP BY k HAVING count(DISTINCT (id, title)) > 1 UNION ALL "
+    "SELECT d, md5(tok), count(DISTINCT tok) FROM TOK GROUP BY d, md5(tok) HAVING count(DISTINCT tok) > 1")

@@ -49,6 +49,8 @@ CASES = [
     (jobs.data_quality_profile, sql.DATA_QUALITY_PROFILE_SQL),
     (jobs.export_reporting_extracts, sql.EXPORT_REPORTING_EXTRACTS_SQL),
     (jobs.star_integrity_check, sql.STAR_INTEGRITY_CHECK_SQL),
+    (jobs.similar_movies_by_keywords, sql.SIMILAR_MOVIES_BY_KEYWORDS_SQL),
+    (jobs.surrogate_key_collisions, sql.SURROGATE_KEY_COLLISIONS_SQL),
     (streaming.stream_dedup_exports, sql.STREAM_DEDUP_EXPORTS_SQL),
     (streaming.stream_daily_popularity, sql.STREAM_DAILY_POPULARITY_SQL),
     (streaming.stream_latest_measures, sql.STREAM_LATEST_MEASURES_SQL),
