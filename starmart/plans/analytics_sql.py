@@ -20,6 +20,7 @@ from starmart.plans.models_sql import (
     MERGED_CTE,
     NORMALIZE_MISSING_MARKERS_SQL,
     STG_MOVIES_SQL,
+    sql_isnan,
 )
 
 _MARKERS = ", ".join("'" + m.replace("'", "''") + "'" for m in MISSING_MARKERS)
@@ -274,9 +275,9 @@ VALIDATE_MOVIE_RECORDS_SQL = (
 def _profile(col: str) -> str:
     t = models.RAW_TYPES[col].simpleString()
     marker = f"count(*) FILTER (WHERE {col} IN ({_MARKERS}))" if t == "string" else "0"
-    nan = f"count(*) FILTER (WHERE isnan({col}))" if t == "double" else "0"
+    nan = f"count(*) FILTER (WHERE {sql_isnan(col)})" if t == "double" else "0"
     rest = (f"{col} IS NOT NULL AND {col} NOT IN ({_MARKERS})" if t == "string"
-            else f"{col} IS NOT NULL AND NOT isnan({col})" if t == "double" else f"{col} IS NOT NULL")
+            else f"{col} IS NOT NULL AND NOT {sql_isnan(col)}" if t == "double" else f"{col} IS NOT NULL")
     return (f"SELECT '{col}' AS column_name, count(*) AS rows_total, count(*) FILTER (WHERE {col} IS NULL) "
             f"AS null_count, {marker} AS marker_count, {nan} AS nan_count, "
             f"count(DISTINCT {col}) FILTER (WHERE {rest}) AS distinct_count FROM movies")

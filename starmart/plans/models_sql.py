@@ -14,8 +14,13 @@ def _txt(c: str) -> str:
     return f"CASE WHEN {c} IN ({_MARKERS}) THEN NULL ELSE {c} END AS {c}"
 
 
+def sql_isnan(c: str) -> str:
+    """NaN test that also catches NaN bit patterns DuckDB's ``isnan`` misses (they print as 'nan')."""
+    return f"(isnan({c}) OR lower(CAST({c} AS VARCHAR)) LIKE '%nan%')"
+
+
 def _num(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+    return f"CASE WHEN {sql_isnan(c)} THEN NULL ELSE {c} END AS {c}"
 
 
 # Raw records with markers and NaN as NULL, all twenty columns, repeats kept.
