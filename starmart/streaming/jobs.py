@@ -52,9 +52,9 @@ class AppendOnlyDistinct:
 
     Rows of batch ``n`` live under ``batch_id=n``, partitioned by the month of
     ``day_col``. A batch keeps only rows not stored by an earlier batch (a
-    null-safe anti join that reads just the months present in the batch), and
-    is written by overwriting its own folder, so a replayed batch gives the
-    same output.
+    null-safe anti join that reads just the months present in the batch). A
+    replayed batch finds its committed folder and reuses it, so it adds
+    nothing twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, day_col: str, schema: T.StructType):
@@ -90,9 +90,12 @@ class AppendOnlyDistinct:
             cond = [rows[c].eqNullSafe(seen[c]) for c in cols]
             rows = rows.join(seen, cond, "left_anti")
         out = f"{self.path}/batch_id={batch_id}"
-        rows.withColumn("_month", self._month()).repartition("_month") \
-            .write.mode("overwrite").partitionBy("_month").parquet(out)
         month_schema = T.StructType(list(self.schema.fields) + [T.StructField("_month", T.StringType())])
+        if not _exists(self.spark, f"{out}/_SUCCESS"):
+            # A committed folder from an earlier attempt of this batch already holds the same rows;
+            # only a folder left half-written by a failed attempt is rewritten.
+            rows.withColumn("_month", self._month()).repartition("_month") \
+                .write.mode("overwrite").partitionBy("_month").parquet(out)
         return self.spark.read.schema(month_schema).parquet(out).select(*cols)
 
     def read(self, cols: list[str]) -> DataFrame:
