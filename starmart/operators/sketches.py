@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,3 +70,44 @@ def approx_quantiles(df: DataFrame, group: str, col: str, probs: list[float], ac
     pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("q"), F.col("_v").alias("v"))
     return per.select(group, "n", F.explode(pairs).alias("_p")).select(group, F.col("_p.q").alias("q"), "n",
                                                                         F.col("_p.v").alias("value"))
+
+
+def exact_quantile_by(df: DataFrame, group: str, col: str, p: float, out: str, accuracy: int = 10_000) -> DataFrame:
+    """Exact p-quantile of ``col`` per group, linear interpolation at 0-based position p*(n-1).
+
+    Two passes instead of gathering a group's values: approximate quantiles
+    (rank error about n/accuracy) bracket the wanted ranks with a window
+    [lo, hi]; the rows below the window are only counted, and the distinct
+    values inside it (with their counts) are ranked exactly. A group whose
+    window misses the ranks (possible only if the sketch errs beyond its
+    bound) is recomputed with the plain exact aggregate.
+    """
+    src = df.select(group, F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    margin = 3.0 / accuracy
+    bounds = src.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", F.lit(max(0.0, p - margin)), accuracy).alias("lo"),
+        F.percentile_approx("v", F.lit(min(1.0, p + margin)), accuracy).alias("hi"))
+    pos = (F.col("n") - 1).cast("double") * F.lit(p)
+    bounds = bounds.withColumn("r1", F.floor(pos).cast("long")).withColumn("r2", F.ceil(pos).cast("long")) \
+                   .withColumn("frac", pos - F.floor(pos))
+    tagged = src.join(broadcast_if_small(bounds, 1_000_000), group)
+    below = tagged.groupBy(group).agg(F.count(F.when(F.col("v") < F.col("lo"), 1)).alias("below"))
+    inside = (tagged.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+              .groupBy(group, "v").agg(F.count(F.lit(1)).alias("c")))
+    w = Window.partitionBy(group).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("upto", F.sum("c").over(w)).join(below, group).join(
+        bounds.select(group, "r1", "r2", "frac"), group)
+    # Value at 0-based rank r: the first distinct value whose running count passes r.
+    start = F.col("below") + F.col("upto") - F.col("c")
+    end = F.col("below") + F.col("upto")
+
+    def at(r):
+        return F.min(F.when((start <= F.col(r)) & (F.col(r) < end), F.col("v")))
+
+    picked = ranked.groupBy(group).agg(at("r1").alias("x1"), at("r2").alias("x2"), F.first("frac").alias("frac"))
+    value = F.col("x1") + (F.col("x2") - F.col("x1")) * F.col("frac")
+    found = picked.where(F.col("x1").isNotNull() & F.col("x2").isNotNull()).select(group, value.alias(out))
+    missing = bounds.select(group).join(found.select(group), group, "left_anti")
+    fallback = src.join(missing, group).groupBy(group).agg(F.percentile("v", F.lit(p)).alias(out))
+    return found.unionByName(fallback)

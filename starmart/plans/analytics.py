@@ -22,6 +22,7 @@ from starmart.functions import (
     release_year,
     split_list,
 )
+from starmart.operators.sketches import exact_quantile_by
 from starmart.operators.star import broadcast_if_small
 from starmart.plans import models
 
@@ -223,10 +224,12 @@ def budget_band_returns(dim_movie: DataFrame) -> DataFrame:
     """Profitable share and median percent return per power-of-ten budget band."""
     src = dim_movie.where(F.col("percent_pure_income").isNotNull() & (F.col("budget") > 0)) \
                    .select(F.floor(F.log10("budget")).cast("int").alias("band"), "percent_pure_income")
-    return (src.groupBy("band")
-            .agg(F.count(F.lit(1)).alias("movies"),
-                 F.avg(F.when(F.col("percent_pure_income") > 0, 1.0).otherwise(0.0)).alias("profitable_share"),
-                 F.percentile("percent_pure_income", F.lit(0.5)).alias("median_return")))
+    per_band = (src.groupBy("band")
+                .agg(F.count(F.lit(1)).alias("movies"),
+                     F.avg(F.when(F.col("percent_pure_income") > 0, 1.0).otherwise(0.0)).alias("profitable_share")))
+    # The exact median without holding a band's values in one task.
+    median = exact_quantile_by(src, "band", "percent_pure_income", 0.5, "median_return")
+    return per_band.join(median, "band").select("band", "movies", "profitable_share", "median_return")
 
 
 def keyword_tokens(merged: DataFrame) -> DataFrame:

@@ -246,3 +246,20 @@ def test_similar_movies_match_brute_force(spark, common_over):
     assert set(got) == set(want)
     for k, (b, shared, sim) in want.items():
         assert got[k][0] == b and got[k][1] == shared and math.isclose(got[k][2], sim, rel_tol=1e-12)
+
+
+def test_exact_quantile_matches_sorting(spark):
+    from starmart.operators.sketches import exact_quantile_by
+
+    # Made-up groups: many distinct values, heavy ties, a single value, and two values.
+    rows = [("a", float(i % 997) * 1.5) for i in range(20000)] + [("b", 7.0)] * 5000 + [("b", 9.0)] * 10 \
+        + [("c", 3.0)] + [("d", 1.0), ("d", 4.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    for p in (0.25, 0.5, 0.75):
+        got = {r["g"]: r["q"] for r in exact_quantile_by(df, "g", "x", p, "q", accuracy=100).collect()}
+        for g in "abcd":
+            xs = sorted(x for k, x in rows if k == g)
+            pos = p * (len(xs) - 1)
+            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+            want = xs[lo] + (xs[hi] - xs[lo]) * (pos - lo)
+            assert math.isclose(got[g], want, rel_tol=1e-12, abs_tol=1e-12), (g, p)
