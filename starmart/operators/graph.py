@@ -45,10 +45,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
               .where(F.col("u") != F.col("v")).distinct()).checkpoint()
         e = e2
         # Converged when the edges form stars: every leaf has one centre and no centre is a leaf.
-        multi_parent = e.groupBy("v").count().where(F.col("count") > 1).limit(1).count()
+        # Both conditions are checked in one job.
+        multi_parent = e.groupBy("v").count().where(F.col("count") > 1).select(F.lit(1).alias("x"))
         centre_is_leaf = e.select("u").distinct().join(e.select(F.col("v").alias("u")).distinct(), "u") \
-                          .limit(1).count()
-        if multi_parent == 0 and centre_is_leaf == 0:
+                          .select(F.lit(1).alias("x"))
+        if multi_parent.unionByName(centre_is_leaf).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
