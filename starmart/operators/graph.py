@@ -77,7 +77,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
               .select("id", F.col("_out").isNull().alias("dangling")).checkpoint()
     ranks = base.select("id", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(max_iter):
+    for _ in range(max_iter):
         contrib = weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src") \
                           .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         new = base.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
