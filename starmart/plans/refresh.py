@@ -79,9 +79,11 @@ def star_integrity_check(dim_movie: DataFrame, dim_credit: DataFrame, dim_genre:
                                  "violations"))
     for key, dim in [("movie_id", dim_movie), ("credits_id", dim_credit), ("genre_id", dim_genre),
                      ("production_company_id", dim_company)]:
-        orphans = (fact.select(key).where(F.col(key).isNotNull())
+        # Fact keys are counted per distinct value first (combined map-side), so the
+        # anti join shuffles one row per key instead of one per fact row.
+        orphans = (fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
                    .join(dim.select(key).distinct(), key, "left_anti")
-                   .agg(F.count(F.lit(1)).alias("violations")))
+                   .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations")))
         checks.append(orphans.select(F.lit(key).alias("object"), F.lit("orphan_keys").alias("check_name"),
                                      "violations"))
     out = checks[0]

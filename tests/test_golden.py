@@ -105,3 +105,21 @@ def test_merge_ignores_order_and_repeats(spark, merged):
     raw = spark.createDataFrame(rows + rows, models.RAW_SCHEMA).repartition(3)
     again = models.merge_movie_records(raw)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
+
+
+def test_integrity_check_counts_violations(spark, merged, languages):
+    from pyspark.sql import functions as F
+
+    from starmart.plans import refresh
+
+    fact = models.fct_movies_data(merged)
+    # Made-up damage: two fact rows pointing at a genre key no dimension holds, and a repeated credit key.
+    bad_fact = fact.unionByName(fact.limit(2).withColumn("genre_id", F.lit("0" * 32)))
+    credits = models.dim_credits(merged)
+    bad_credits = credits.unionByName(credits.limit(1))
+    report = {(r["object"], r["check_name"]): r["violations"] for r in refresh.star_integrity_check(
+        models.dim_movies(merged, languages), bad_credits, models.dim_genres(merged),
+        models.dim_production_companies(merged), bad_fact).collect()}
+    assert report[("genre_id", "orphan_keys")] == 2
+    assert report[("dim_credits", "duplicate_keys")] == 1
+    assert sum(report.values()) == 3
