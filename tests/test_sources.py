@@ -139,3 +139,21 @@ def test_extracts_round_trip(spark):
     assert report.first()["rows"] == 4
     back = refresh.read_extract(spark, store, "m", df.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_replace_table_writes_bounded_files(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from starmart.sources.tables import replace_table
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    df = spark.range(1000).repartition(2)
+    out = replace_table(df, store, "t", chunk_rows=120)
+    assert out.count() == 1000
+    path = store.current_path("t")
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    counts = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{path}/*.parquet")]
+    assert sum(counts) == 1000 and max(counts) <= 120 and len(counts) >= 9
