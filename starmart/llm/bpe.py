@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starmart.llm.text import add_columns, gather, slices, word_codes
+from starmart.llm.text import add_columns, gather, word_codes
 
 NO_MERGE = np.iinfo(np.int64).max
 
@@ -37,7 +37,7 @@ class WordEncoder:
     end-of-word suffix, lower-casing and dropping white space.
     """
 
-    REMEMBERED = 400_000
+    REMEMBERED = 250_000
     SHORT = 40
 
     def __init__(self, path: str):
@@ -49,17 +49,15 @@ class WordEncoder:
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = special
-        self.names = np.full(max([*vocab.values(), *special.values()]) + 1, "", dtype=object)
-        for name, i in [*vocab.items(), *special.items()]:
-            self.names[i] = name
         self.letters = {b: c for b, c in byte_letters().items() if chr(b) != c}
 
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split.replace(r"\s", r"\p{White_Space}")).findall
         self.controls = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
 
-        self.merges, self.made = {}, np.full(len(self.names), -1, np.int64)
-        self.left, self.right = np.zeros(len(self.names), np.int64), np.zeros(len(self.names), np.int64)
+        size = max(vocab.values()) + 1
+        self.merges, self.made = {}, np.full(size, -1, np.int64)
+        self.left, self.right = np.zeros(size, np.int64), np.zeros(size, np.int64)
         for rank, pair in enumerate(model["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             x, y, made = vocab[a], vocab[b], vocab[a + b]
@@ -248,6 +246,18 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+@lru_cache(maxsize=1)
+def token_names(path: str) -> pa.Array:
+    """The names of all tokens by id."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    names = [""] * (max(ids.values()) + 1)
+    for name, i in ids.items():
+        names[i] = name
+    return pa.array(names, pa.string())
+
+
 def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "token_ids",
            keep: list[str] | None = None) -> DataFrame:
     """Add each text's token ids as an array column.
@@ -274,9 +284,8 @@ def decode(tokens: DataFrame, tokenizer: str, ids_col: str = "token_ids", text_c
     """
 
     def work(part: pa.RecordBatch) -> list[pa.Array]:
-        names = pa.array(encoder(tokenizer).names, pa.string())
         ids = part[ids_col]
-        texts = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), names.take(ids.flatten()))
+        texts = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), token_names(tokenizer).take(ids.flatten()))
         joined = pc.binary_join(texts, " ")
         return [pc.if_else(pc.is_null(ids), pa.scalar(None, pa.string()), joined) if ids.null_count else joined]
 

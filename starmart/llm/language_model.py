@@ -25,7 +25,7 @@ SYMBOLS = 1 << BITS
 OTHER = SYMBOLS - 1
 END = 0xFF  # a byte that UTF-8 never uses
 FREQUENT_WORDS = 1 << 17
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 
 
 def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
