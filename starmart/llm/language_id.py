@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,10 +123,11 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least
 
     labelled = docs.select(column(text_col).alias("text"), column(lang_col).cast("string").alias("lang")) \
         .where("text is not null and lang is not null")
-    counts = labelled.mapInArrow(run, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(counts["lang"].unique())
+    counts = labelled.mapInArrow(run, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(counts["lang"].unique().to_pylist())
     table = np.zeros((BUCKETS + len(NAMES), len(languages)))
-    table[counts["bucket"], counts["lang"].map({x: i for i, x in enumerate(languages)}).astype(int)] = counts["n"]
+    if languages:
+        table[counts["bucket"].to_numpy(), pc.index_in(counts["lang"], pa.array(languages)).to_numpy()] = counts["n"].to_numpy()
     grams, scripts = table[:BUCKETS], table[BUCKETS:]
     scores = np.log((grams + 0.5) / (grams.sum(0) + 0.5 * BUCKETS))
     uses = (scripts > 0) & (scripts >= least_share * scripts.sum(0))

@@ -157,9 +157,9 @@ def train_tree(texts: DataFrame, text_col: str = "text") -> ContextTree:
             total += np.bincount(as_bytes(part["text"])[1], minlength=256)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], names=["key", "n"])
 
-    found = plain.mapInArrow(count_bytes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+    found = plain.mapInArrow(count_bytes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     byte_counts = np.zeros(256)
-    byte_counts[found["key"]] = found["n"]
+    byte_counts[found["key"].to_numpy()] = found["n"].to_numpy()
     symbol = np.full(256, OTHER, np.uint32)
     symbol[np.argsort(-byte_counts, kind="stable")[:OTHER]] = np.arange(OTHER)
 
@@ -173,10 +173,9 @@ def train_tree(texts: DataFrame, text_col: str = "text") -> ContextTree:
             counts = np.bincount(which, np.concatenate([counts, times]), len(keys)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], names=["key", "n"])
 
-    seen = plain.mapInArrow(count_contexts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
-    if seen.empty:
-        seen.loc[0] = [0, 0]
-    return weigh(byte_counts, symbol, seen["key"].to_numpy(np.int64), seen["n"].to_numpy(np.float64))
+    seen = plain.mapInArrow(count_contexts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    keys, times = (seen[c].to_numpy() if seen.num_rows else np.zeros(1, np.int64) for c in ("key", "n"))
+    return weigh(byte_counts, symbol, keys, times.astype(np.float64))
 
 
 def count_words(texts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -205,8 +204,8 @@ def score(docs: DataFrame, training: DataFrame, text_col: str = "text", keep: li
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("distinct")).first()
     seen = totals["n"] + texts
     scale = np.log10(seen + 0.1 * (totals["distinct"] + (texts > 0) + 1))
-    top = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas().sort_values("key")
-    frequent = top["key"].to_numpy(np.int64), np.log10(top["n"].to_numpy(np.float64) + 0.1)
+    top = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow().sort_by("key")
+    frequent = top["key"].to_numpy(), np.log10(top["n"].to_numpy() + 0.1)
     shared = docs.sparkSession.sparkContext.broadcast((frequent, train_tree(training, text_col)))
 
     def work(part: pa.RecordBatch) -> list[pa.Array]:

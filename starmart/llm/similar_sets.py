@@ -71,9 +71,9 @@ def commonness(docs: DataFrame, text_col: str, size: int) -> tuple[np.ndarray, n
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(both[at])], names=["bucket", "n"])
 
     counted = docs.select(column(text_col).alias("text")).mapInArrow(run, "bucket long, n long") \
-        .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+        .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     both = np.zeros(WORD_BUCKETS + TOKEN_BUCKETS, np.int64)
-    both[counted["bucket"]] = counted["n"]
+    both[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
     return both[:WORD_BUCKETS], both[WORD_BUCKETS:]
 
 
