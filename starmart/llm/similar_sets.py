@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import add_columns, column, hash_words, mix, slices, word_codes
+from starmart.llm.text import add_columns, broadcast_up_to, column, hash_words, mix, slices, word_codes
 from starmart.operators.graph import connected_components
 
 WORD_BUCKETS, TOKEN_BUCKETS = 1 << 17, 1 << 20
 GROUP_TOKENS = 100_000
+GROUP_SETS = 16
 FILTER_BITS = 1 << 23
 
 
@@ -147,6 +148,7 @@ def sets_of(docs: DataFrame, wanted: DataFrame, key_col: str, text_col: str, siz
         return pa.RecordBatch.from_arrays([part["_key"], pa.Array.from_buffers(pa.binary(), part.num_rows, [None, offsets, pa.py_buffer(tokens)])],
                                           names=["_key", "tokens"])
 
+    wanted = broadcast_up_to(500_000, wanted)
     plain = docs.select(column(key_col).cast("long").alias("_key"), column(text_col).alias("text")).where("_key is not null")
     return plain.withColumn("spot", spot).mapInArrow(run, "_key long, tokens binary").join(wanted, "_key")
 
@@ -212,16 +214,28 @@ def open_groups(left: tuple[np.ndarray, np.ndarray, np.ndarray], right: tuple[np
     return [(int(keys[a]), int(keys[b])) for a, b in forest.edges]
 
 
-def pack_group(table: pa.Table) -> pa.Table:
-    """One row for a group: its members' keys, sizes and tokens."""
-    table = table.combine_chunks()
-    sizes = np.array([len(x.as_buffer()) // 8 for x in table["tokens"]], np.int64)
-    return pa.table({"group": table["group"][:1], "keys": [table["_key"].to_numpy().tobytes()], "sizes": [sizes.tobytes()],
-                     "tokens": [b"".join(table["tokens"].to_pylist())]})
+def pack_group(percent: int):
+    """A function that opens a group on its own and packs it into one row.
+
+    The row has the members' keys, sizes and tokens, and the edges found among them.
+    """
+    def pack(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        keys, tokens = table["_key"].to_numpy(), table["tokens"].to_pylist()
+        sizes, joined = np.array([len(x) // 8 for x in tokens], np.int64), b"".join(tokens)
+        edges = open_groups((keys, np.concatenate([[0], np.cumsum(sizes)]), np.frombuffer(joined, np.uint64)), None, percent) \
+            if len(keys) > 1 else []
+        meets = table["meets"][0].as_py()
+        members = {name: pa.array([value if meets else None], pa.binary())
+                   for name, value in (("keys", keys.tobytes()), ("sizes", sizes.tobytes()), ("tokens", joined))}
+        return pa.table({"group": table["group"][:1], **members,
+                         "edges": pa.array([[{"src": x, "dst": y} for x, y in edges]], pa.list_(pa.struct([("src", pa.int64()), ("dst", pa.int64())])))})
+
+    return pack
 
 
 def link_groups(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Open every pair of groups and return the edges found: ``src`` and ``dst``."""
+    """Open every pair of different groups and return the edges found: ``src`` and ``dst``."""
 
     def unpack(batch: pa.RecordBatch, row: int, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys, sizes, tokens = (np.frombuffer(batch[f"{side}_{c}"][row].as_buffer(), t)
@@ -232,8 +246,7 @@ def link_groups(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             edges = []
             for row in range(batch.num_rows):
-                own = batch["a"][row].as_py() == batch["b"][row].as_py()
-                edges += open_groups(unpack(batch, row, "a"), None if own else unpack(batch, row, "b"), percent)
+                edges += open_groups(unpack(batch, row, "a"), unpack(batch, row, "b"), percent)
             yield pa.RecordBatch.from_arrays([pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], names=["src", "dst"])
 
     def side(name: str) -> DataFrame:
@@ -255,26 +268,34 @@ def similar_components(docs: DataFrame, key_col: str = "doc_id", text_col: str =
     alike = found.where("n_shingles > 0").groupBy("digest", "n_shingles") \
         .agg(F.min("_key").alias("_key"), F.min("prefix").alias("prefix"), F.count(F.lit(1)).alias("copies")).checkpoint()
 
-    # Matrix rows: rare tokens that at least two different sets have.
-    tokens = alike.select("_key", "n_shingles", F.explode("prefix").alias("token"))
+    # Matrix rows: rare tokens that at least two different sets have. ``room`` is how many tokens of
+    # the set do not come before this one.
+    tokens = alike.select("_key", "n_shingles", F.posexplode("prefix").alias("place", "token"))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    rows = tokens.join(shared, "token").select("_key", "n_shingles", "token").checkpoint()
+    rows = tokens.join(shared, "token").select("_key", "n_shingles", (F.col("n_shingles") - F.col("place")).alias("room"), "token").checkpoint()
 
-    # Groups: sets with the same least shared token, split by hash where they are many.
+    # Groups: many sets with the same least shared token, split by hash so that each fits a task. Other sets stay alone.
     placed = rows.groupBy("_key").agg(F.min("token").alias("near"), F.first("n_shingles").alias("n"))
-    loads = placed.groupBy("near").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
-    grouped = placed.join(loads, "near") \
-        .select("_key", F.xxhash64("near", F.pmod(F.xxhash64("_key"), F.col("parts"))).alias("group")).checkpoint()
-    groups = sets_of(docs, grouped, key_col, text_col, size).dropDuplicates(["_key"]) \
-        .groupBy("group").applyInArrow(pack_group, "group long, keys binary, sizes binary, tokens binary").checkpoint()
+    loads = placed.groupBy("near").agg(F.count(F.lit(1)).alias("sets"), F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
+    many = F.col("sets") >= GROUP_SETS
+    grouped = placed.join(loads, "near").select("_key", many.alias("many"), F.when(
+        many, F.xxhash64("near", F.pmod(F.xxhash64("_key"), F.col("parts")))).otherwise(F.xxhash64("_key")).alias("group")).checkpoint()
 
+    # Two groups meet at a token if enough tokens are left in both for the least overlap.
     columns = rows.join(grouped, "_key").groupBy("token", "group") \
-        .agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    a, b = (columns.select("token", F.col("group").alias(x), F.col("least").alias(f"{x}_least"), F.col("most").alias(f"{x}_most")) for x in "ab")
-    pairs = a.join(b, "token").where("a <= b") \
-        .where((F.col("a_most") * 100 >= F.col("b_least") * percent) & (F.col("b_most") * 100 >= F.col("a_least") * percent)) \
-        .select("a", "b").distinct()
-    edges = link_groups(groups, pairs, percent).checkpoint()
+        .agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.max("room").alias("room"))
+    a, b = (columns.select("token", *[F.col(c).alias(x + c) for c in ("group", "least", "most", "room")]) for x in "ab")
+    pairs = a.join(b, "token").where("agroup < bgroup") \
+        .where((F.col("amost") * 100 >= F.col("bleast") * percent) & (F.col("bmost") * 100 >= F.col("aleast") * percent)) \
+        .where(F.least("aroom", "broom") * (100 + percent) >= (F.col("aleast") + F.col("bleast")) * percent) \
+        .select(F.col("agroup").alias("a"), F.col("bgroup").alias("b")).distinct().checkpoint()
+
+    meeting = pairs.select(F.col("a").alias("group")).unionAll(pairs.select("b")).distinct().withColumn("meets", F.lit(True))
+    wanted = grouped.join(meeting, "group", "left").where("many or meets") \
+        .select("_key", "group", F.coalesce("meets", F.lit(False)).alias("meets"))
+    groups = sets_of(docs, wanted, key_col, text_col, size).dropDuplicates(["_key"]).groupBy("group").applyInArrow(
+        pack_group(percent), "group long, keys binary, sizes binary, tokens binary, edges array<struct<src:long,dst:long>>").checkpoint()
+    edges = link_groups(groups, pairs, percent).unionByName(groups.select(F.inline("edges"))).checkpoint()
 
     linked = connected_components(edges, edges.select(F.col("src").alias("id")).unionAll(edges.select(F.col("dst").alias("id"))))
     classes = alike.where("copies > 1").select("digest", "n_shingles", F.col("_key").alias("id")) \
