@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from starmart.llm.text import add_columns, broadcast_up_to, column, hash_words, mix, slices, word_codes
 from starmart.operators.graph import connected_components
 
-WORD_BUCKETS, TOKEN_BUCKETS = 1 << 17, 1 << 20
+WORD_BUCKETS, TOKEN_BUCKETS = 1 << 17, 1 << 19
 GROUP_TOKENS = 100_000
-GROUP_SETS = 16
+GROUP_SETS = 4
+KEPT_BYTES = 5  # of a token's hash, when whole sets are sent to be compared
 FILTER_BITS = 1 << 23
 
 
@@ -121,7 +122,9 @@ def prefixes(docs: DataFrame, key_col: str, text_col: str, size: int, percent: i
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, key_col: str, text_col: str, size: int) -> DataFrame:
-    """The whole sets of the ``wanted`` keys: ``_key`` and ``tokens`` (sorted 64-bit hashes).
+    """The whole sets of the ``wanted`` keys: ``_key`` and ``tokens``, five bytes of each token's hash.
+
+    Two different tokens of a pair of sets agree in 40 bits once in about ten million pairs.
 
     A bitmap of the wanted keys, of a fixed size, goes to the scan, so that few other texts are
     read further; the join then keeps exactly the wanted ones.
@@ -144,7 +147,8 @@ def sets_of(docs: DataFrame, wanted: DataFrame, key_col: str, text_col: str, siz
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         bounds, tokens, _ = shingles(part["text"], size)
-        offsets = pa.py_buffer((bounds * 8).astype(np.int32))
+        tokens = np.ascontiguousarray(tokens.view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES])
+        offsets = pa.py_buffer((bounds * KEPT_BYTES).astype(np.int32))
         return pa.RecordBatch.from_arrays([part["_key"], pa.Array.from_buffers(pa.binary(), part.num_rows, [None, offsets, pa.py_buffer(tokens)])],
                                           names=["_key", "tokens"])
 
@@ -214,6 +218,12 @@ def open_groups(left: tuple[np.ndarray, np.ndarray, np.ndarray], right: tuple[np
     return [(int(keys[a]), int(keys[b])) for a, b in forest.edges]
 
 
+def unpack_tokens(data: bytes | pa.Buffer) -> np.ndarray:
+    """Tokens as numbers from their kept bytes."""
+    short = np.frombuffer(data, np.uint8).reshape(-1, KEPT_BYTES)
+    return np.pad(short, ((0, 0), (0, 8 - KEPT_BYTES))).view(np.uint64).ravel()
+
+
 def pack_group(percent: int):
     """A function that opens a group on its own and packs it into one row.
 
@@ -222,8 +232,8 @@ def pack_group(percent: int):
     def pack(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         keys, tokens = table["_key"].to_numpy(), table["tokens"].to_pylist()
-        sizes, joined = np.array([len(x) // 8 for x in tokens], np.int64), b"".join(tokens)
-        edges = open_groups((keys, np.concatenate([[0], np.cumsum(sizes)]), np.frombuffer(joined, np.uint64)), None, percent) \
+        sizes, joined = np.array([len(x) // KEPT_BYTES for x in tokens], np.int64), b"".join(tokens)
+        edges = open_groups((keys, np.concatenate([[0], np.cumsum(sizes)]), unpack_tokens(joined)), None, percent) \
             if len(keys) > 1 else []
         meets = table["meets"][0].as_py()
         members = {name: pa.array([value if meets else None], pa.binary())
@@ -238,9 +248,8 @@ def link_groups(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Open every pair of different groups and return the edges found: ``src`` and ``dst``."""
 
     def unpack(batch: pa.RecordBatch, row: int, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys, sizes, tokens = (np.frombuffer(batch[f"{side}_{c}"][row].as_buffer(), t)
-                               for c, t in (("keys", np.int64), ("sizes", np.int64), ("tokens", np.uint64)))
-        return keys, np.concatenate([[0], np.cumsum(sizes)]), tokens
+        keys, sizes = (np.frombuffer(batch[f"{side}_{c}"][row].as_buffer(), np.int64) for c in ("keys", "sizes"))
+        return keys, np.concatenate([[0], np.cumsum(sizes)]), unpack_tokens(batch[f"{side}_tokens"][row].as_buffer())
 
     def run(batches):
         for batch in batches:
@@ -281,14 +290,21 @@ def similar_components(docs: DataFrame, key_col: str = "doc_id", text_col: str =
     grouped = placed.join(loads, "near").select("_key", many.alias("many"), F.when(
         many, F.xxhash64("near", F.pmod(F.xxhash64("_key"), F.col("parts")))).otherwise(F.xxhash64("_key")).alias("group")).checkpoint()
 
-    # Two groups meet at a token if enough tokens are left in both for the least overlap.
+    # Two groups meet if enough tokens are left in both, from their first common rare token on, for
+    # the least overlap. Two lone sets have ``shared`` tokens in common up to the last rare one, and
+    # after it no more than are left in either.
     columns = rows.join(grouped, "_key").groupBy("token", "group") \
-        .agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.max("room").alias("room"))
-    a, b = (columns.select("token", *[F.col(c).alias(x + c) for c in ("group", "least", "most", "room")]) for x in "ab")
+        .agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.max("room").alias("room"), F.first("many").alias("many"))
+    a, b = (columns.select("token", *[F.col(c).alias(x + c) for c in ("group", "least", "most", "room", "many")]) for x in "ab")
+    room = F.least("aroom", "broom")
     pairs = a.join(b, "token").where("agroup < bgroup") \
         .where((F.col("amost") * 100 >= F.col("bleast") * percent) & (F.col("bmost") * 100 >= F.col("aleast") * percent)) \
-        .where(F.least("aroom", "broom") * (100 + percent) >= (F.col("aleast") + F.col("bleast")) * percent) \
-        .select(F.col("agroup").alias("a"), F.col("bgroup").alias("b")).distinct().checkpoint()
+        .groupBy(F.col("agroup").alias("a"), F.col("bgroup").alias("b")) \
+        .agg(F.count(F.lit(1)).alias("shared"), F.max(room).alias("first"), F.min(room).alias("last"),
+             F.min(F.col("aleast") + F.col("bleast")).alias("sizes"), F.max(F.col("amany") | F.col("bmany")).alias("many")) \
+        .where(F.col("first") * (100 + percent) >= F.col("sizes") * percent) \
+        .where(F.col("many") | ((F.col("shared") + F.col("last") - 1) * (100 + percent) >= F.col("sizes") * percent)) \
+        .select("a", "b").checkpoint()
 
     meeting = pairs.select(F.col("a").alias("group")).unionAll(pairs.select("b")).distinct().withColumn("meets", F.lit(True))
     wanted = grouped.join(meeting, "group", "left").where("many or meets") \
