@@ -219,7 +219,7 @@ def score(docs: DataFrame, training: DataFrame, text_col: str = "text", keep: li
         rare = ~known[codes]
         ends = np.concatenate([[0], np.cumsum(np.bincount(rows[rare], minlength=part.num_rows))]).astype(np.int32)
         return [pa.array(np.diff(bounds) + 1), pa.array(np.bincount(rows[~rare], minlength=part.num_rows)),
-                pa.array(np.bincount(rows, value[codes], part.num_rows)), pa.array(tree.score(part[text_col])),
+                pa.array(np.bincount(rows, value[codes], part.num_rows), pa.float64()), pa.array(tree.score(part[text_col])),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(hashed[codes[rare]]))]
 
     names = {"n_tokens", "n_known", "train_tokens", "base_score", "score"}

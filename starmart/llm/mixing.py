@@ -44,7 +44,7 @@ def repetition_rates(docs: DataFrame, source_col: str = "source", weights: dict[
     if weights is None:
         weighed = counted.withColumn("_weight", F.pow(F.col("_rows").cast("double"), F.lit(float(flattening))))
     else:
-        given = counted.sparkSession.createDataFrame([*weights.items()], "_name string, _weight double")
+        given = counted.sparkSession.createDataFrame([(name, float(weight)) for name, weight in weights.items()], "_name string, _weight double")
         weighed = counted.join(F.broadcast(given), F.col("_source").cast("string").eqNullSafe(F.col("_name"))).drop("_name")
     totals = weighed.agg(F.sum("_weight").alias("_weights")).crossJoin(counted.agg(F.sum("_rows").alias("_all"))).first()
     if not totals["_weights"]:
