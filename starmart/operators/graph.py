@@ -91,4 +91,6 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
         ranks, dangling_mass = new, stats["dm"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
     return ranks.select("id", "rank")

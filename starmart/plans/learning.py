@@ -47,7 +47,7 @@ def revenue_regression(dim_movie: DataFrame, merged: DataFrame, holdout_modulus:
     held_out = (F.col("id") % holdout_modulus) == 0
     train, test = rows.where(~held_out), rows.where(held_out)
     pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="genre_tokens", outputCol="f_genres", minDF=1.0),
+        CountVectorizer(vocabSize=2**31 - 1, inputCol="genre_tokens", outputCol="f_genres", minDF=1.0),
         VectorAssembler(inputCols=["f_budget", "f_votes", "f_rating", "f_runtime", "f_popularity", "f_year",
                                    "f_genres"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0),

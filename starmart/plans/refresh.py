@@ -45,7 +45,13 @@ def type_raw_movies(text: DataFrame, markers=MISSING_MARKERS) -> DataFrame:
     cols = []
     for c in clean.columns:
         t = models.RAW_TYPES.get(c)
-        cols.append(F.col(c).try_cast(t).alias(c) if t is not None and not isinstance(t, T.StringType) else F.col(c))
+        value = F.col(c)
+        if isinstance(t, T.LongType):  # whole numbers may be written as 12.0
+            number = value.try_cast("double")
+            value = F.coalesce(value.try_cast(t), F.when(number == F.floor(number), number.try_cast(t)))
+        elif t is not None and not isinstance(t, T.StringType):
+            value = value.try_cast(t)
+        cols.append(value.alias(c))
     typed = clean.select(*cols)
     known = [F.col(c) if c in clean.columns else F.lit(None).cast(models.RAW_TYPES[c]).alias(c)
              for c in models.RAW_COLUMNS]
@@ -112,7 +118,8 @@ class _Run:
         if not self.key or not self.store._fs.exists(self._marker(table)):
             return False
         version = self.store._fs.read_text(self._marker(table)).strip()
-        return version in self.store.versions(table)
+        # An older version may hold these inputs too, but readers take the newest.
+        return version == self.store.current_path(table).rsplit("/", 1)[-1]
 
     def done(self, table: str) -> None:
         if self.key:
@@ -246,12 +253,14 @@ def incremental_refresh(spark: SparkSession, store: TableStore, new_raw: DataFra
     def swap(name, rebuilt):
         return store.write(name, _drop_ids(store.read(name), affected).unionByName(rebuilt))
 
-    old_keys = _keep_ids(store.read("dim_movies"), affected).select("movie_id")
+    # Keys of unaffected movies are the same before and after the dimension is replaced, so a
+    # refresh that stopped in between can be run again.
+    kept_keys = _drop_ids(store.read("dim_movies"), affected).select("movie_id").distinct()
     old_fact = store.read("fct_movies_data")
     drop_null_key = affected.where(F.col("id").isNull()).limit(1).count() > 0
-    kept_fact = old_fact.join(old_keys, "movie_id", "left_anti").select(*old_fact.columns)
-    if drop_null_key:
-        kept_fact = kept_fact.where(F.col("movie_id").isNotNull())
+    kept_fact = old_fact.join(kept_keys, "movie_id", "left_semi").select(*old_fact.columns)
+    if not drop_null_key:
+        kept_fact = kept_fact.unionByName(old_fact.where(F.col("movie_id").isNull()))
     swap("stg_movies", models.stg_movies(fresh))
     dim_movie = swap("dim_movies", models.dim_movies(fresh, langs))
     store.write("dim_credits", models.dim_credits(merged))
@@ -269,7 +278,8 @@ def incremental_refresh(spark: SparkSession, store: TableStore, new_raw: DataFra
 # Reporting extracts.
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
-               "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8", "lineSep": "\n"}
+               "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8", "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 MARTS = ["mart_movies", "mart_genres", "mart_productions", "mart_actors"]
 
 

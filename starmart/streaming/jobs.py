@@ -94,7 +94,8 @@ class AppendOnlyDistinct:
         if not _exists(self.spark, f"{out}/_SUCCESS"):
             # A committed folder from an earlier attempt of this batch already holds the same rows;
             # only a folder left half-written by a failed attempt is rewritten.
-            rows.withColumn("_month", self._month()).repartition("_month") \
+            # Several tasks share a month, so a batch of one month is not written by a single task.
+            rows.withColumn("_month", self._month()).repartition("_month", F.pmod(F.xxhash64(*cols), F.lit(16))) \
                 .write.mode("overwrite").partitionBy("_month").parquet(out)
         return self.spark.read.schema(month_schema).parquet(out).select(*cols)
 

@@ -115,6 +115,34 @@ def test_infer_types(spark):
     assert got == {"a": "long", "b": "double", "c": "boolean", "d": "string", "e": "double", "f": "long"}
 
 
+def test_infer_types_reads_number_suffixes_as_text(spark):
+    df = spark.createDataFrame([("3d", "1e3", "inf")], "a string, b string, c string")
+    got = {r["column_name"]: r["inferred_type"] for r in files.infer_types(df).collect()}
+    assert got == {"a": "string", "b": "double", "c": "double"}
+
+
+def test_zip_scan_reads_very_long_fields(spark):
+    folder, names = tempfile.mkdtemp(prefix="zips-"), "-".join(["Ann Example"] * 20_000)
+    with zipfile.ZipFile(os.path.join(folder, "a.zip"), "w") as archive:
+        archive.writestr("movies.csv", f"id,credits\n12.0,{names}\n")
+    row = refresh.type_raw_movies(files.zip_csv_scan(spark, folder, "movies.csv")).select("id", "credits").first()
+    assert (row["id"], row["credits"]) == (12, names)
+
+
+def test_extracts_keep_outer_blanks(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    mart = spark.createDataFrame([(1, " Released"), (2, "x  "), (3, " "), (4, ""), (5, None)], "id long, status string")
+    refresh.export_reporting_extracts(spark, {"mart_movies": mart}, store)
+    assert sorted(refresh.read_extract(spark, store, "mart_movies", mart.schema).collect()) == sorted(mart.collect())
+
+
+def test_run_reuses_only_current_versions(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    for inputs, rows in (("a", 3), ("b", 5), ("a", 3)):  # back to the first inputs
+        refresh._Run(store, inputs).table("t", lambda rows=rows: spark.range(rows))
+        assert store.read("t").count() == rows
+
+
 def test_replace_is_whole_and_failed_write_keeps_old_version(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
     store.write("t", spark.range(5).withColumn("a", F.lit("x")))
