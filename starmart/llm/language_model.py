@@ -26,6 +26,7 @@ OTHER = SYMBOLS - 1
 END = 0xFF  # a byte that UTF-8 never uses
 FREQUENT_WORDS = 1 << 17
 PART_BYTES = 16 << 20
+ROWS = 4096  # contexts that are weighted at once
 
 
 def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,38 +108,40 @@ def weigh(byte_counts: np.ndarray, symbol: np.ndarray, keys: np.ndarray, counts:
         table = np.bincount(which * SYMBOLS + (keys & OTHER), counts, len(known) * SYMBOLS).reshape(-1, SYMBOLS)
         tables.append(table)
         ids.append(known)
-    own, explained, ones = [], None, None
-    shares = []
+    own, shares, explained = [], [], None
     for level, (table, known) in enumerate(zip(tables, ids, strict=True)):
-        zero, one = decisions(table)
-        estimate = log_gamma(zero + 0.5) + log_gamma(one + 0.5) - log_gamma(zero + one + 1) - np.log(np.pi)
-        own.append((one + 0.5) / (zero + one + 1))
+        estimate = np.empty((len(table), SYMBOLS - 1))
+        ones = np.empty_like(estimate, np.float32)
+        for at in range(0, len(table), ROWS):
+            zero, one = decisions(table[at:at + ROWS])
+            estimate[at:at + ROWS] = log_gamma(zero + 0.5) + log_gamma(one + 0.5) - log_gamma(zero + one + 1) - np.log(np.pi)
+            ones[at:at + ROWS] = (one + 0.5) / (zero + one + 1)
+        own.append(ones)
         if level:
             parent = np.searchsorted(known, ids[level - 1] & ((1 << BITS * (DEPTH - level)) - 1))
             below = np.zeros_like(estimate)
             np.add.at(below, parent, explained)
             mixed = np.logaddexp(estimate, below) - np.log(2)
-            shares.append((np.exp(estimate - np.log(2) - mixed), parent))
+            shares.append((np.exp(estimate - np.log(2) - mixed).astype(np.float32), parent))
             estimate = mixed
         explained = estimate
-    # Predictions, from the root down. A context never seen is left to its deepest known part.
-    rows, at = [], np.zeros(1 << BITS * DEPTH, np.int32)
-    places = np.arange(len(at))
+    # Predictions of all nodes, each mixed with those above it.
+    rows = []
     for deepest in range(DEPTH + 1):  # 0: full contexts
-        ones = own[deepest]
-        chain = np.arange(len(ones))
-        for level in range(deepest + 1, DEPTH + 1):
-            share, parent = shares[level - 1]
-            chain = parent[chain]
-            ones = share[chain] * own[level][chain] + (1 - share[chain]) * ones
-        rows.append(symbol_logs(ones).astype(np.float32))
-    start = sum(map(len, rows))
+        logs = np.empty((len(own[deepest]), SYMBOLS), np.float32)
+        for at in range(0, len(logs), ROWS):
+            ones, chain = own[deepest][at:at + ROWS], np.arange(at, min(at + ROWS, len(logs)))
+            for level in range(deepest + 1, DEPTH + 1):
+                share, parent = shares[level - 1]
+                chain = parent[chain]
+                ones = share[chain] * own[level][chain] + (1 - share[chain]) * ones
+            logs[at:at + ROWS] = symbol_logs(ones.astype(np.float64))
+        rows.append(logs)
+    # A context never seen is left to its deepest known part.
+    at, start = np.zeros(1 << BITS * DEPTH, np.int32), sum(map(len, rows))
     for deepest in range(DEPTH, -1, -1):
         start -= len(rows[deepest])
-        part = places & ((1 << BITS * (DEPTH - deepest)) - 1)
-        found = np.minimum(np.searchsorted(ids[deepest], part), len(ids[deepest]) - 1)
-        hit = ids[deepest][found] == part
-        at[hit] = start + found[hit]
+        at.reshape(-1, 1 << BITS * (DEPTH - deepest))[:, ids[deepest]] = np.arange(start, start + len(rows[deepest]), dtype=np.int32)
     share = byte_counts + 0.5
     of_symbol = np.bincount(symbol, share, SYMBOLS)
     return ContextTree(symbol, np.log10(share / of_symbol[symbol]), at, np.concatenate(rows))
@@ -184,7 +187,8 @@ def count_words(texts: DataFrame, text_col: str = "text") -> DataFrame:
     def run(batches):
         for part in slices(batches, "text", PART_BYTES):
             _, codes, words = word_codes(part["text"])
-            yield pa.RecordBatch.from_arrays([pa.array(hash_words(words).view(np.int64)), pa.array(np.bincount(codes, minlength=len(words)))],
+            times = np.bincount(codes, minlength=len(words))
+            yield pa.RecordBatch.from_arrays([pa.array(hash_words(words).view(np.int64)[times > 0]), pa.array(times[times > 0])],
                                              names=["key", "n"])
 
     return texts.select(column(text_col).alias("text")).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
