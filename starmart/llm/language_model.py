@@ -11,6 +11,7 @@ A unigram model over words gives a baseline from the same training texts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -89,9 +90,21 @@ class ContextTree:
 
     symbol: np.ndarray
     byte_logs: np.ndarray
-    row: np.ndarray
+    known: list[np.ndarray]  # the contexts that occur, full ones first, then by one symbol less each
     logs: np.ndarray
 
+    @cached_property
+    def row(self) -> np.ndarray:
+        """The row of every context; one never seen is left to its deepest known part.
+
+        Built where it is used, as it is larger than all else.
+        """
+        at, start = np.zeros(1 << BITS * DEPTH, np.int32), len(self.logs)
+        for short in range(DEPTH, -1, -1):
+            start -= len(self.known[short])
+            at.reshape(-1, 1 << BITS * (DEPTH - short))[:, self.known[short]] = np.arange(start, start + len(self.known[short]), dtype=np.int32)
+        return at
+
     def score(self, texts: pa.Array) -> np.ndarray:
         bounds, data = as_bytes(texts)
         symbols = self.symbol[data]
@@ -137,14 +150,9 @@ def weigh(byte_counts: np.ndarray, symbol: np.ndarray, keys: np.ndarray, counts:
                 ones = share[chain] * own[level][chain] + (1 - share[chain]) * ones
             logs[at:at + ROWS] = symbol_logs(ones.astype(np.float64))
         rows.append(logs)
-    # A context never seen is left to its deepest known part.
-    at, start = np.zeros(1 << BITS * DEPTH, np.int32), sum(map(len, rows))
-    for deepest in range(DEPTH, -1, -1):
-        start -= len(rows[deepest])
-        at.reshape(-1, 1 << BITS * (DEPTH - deepest))[:, ids[deepest]] = np.arange(start, start + len(rows[deepest]), dtype=np.int32)
     share = byte_counts + 0.5
     of_symbol = np.bincount(symbol, share, SYMBOLS)
-    return ContextTree(symbol, np.log10(share / of_symbol[symbol]), at, np.concatenate(rows))
+    return ContextTree(symbol, np.log10(share / of_symbol[symbol]), ids, np.concatenate(rows))
 
 
 def train_tree(texts: DataFrame, text_col: str = "text") -> ContextTree:
