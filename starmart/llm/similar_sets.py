@@ -9,6 +9,8 @@ puts common tokens last. So:
    group stores the union of its members' tokens;
 3. two groups meet only if they share such a token, each query set is bounded by its overlap with
    the other group's union, and only where the bound reaches the threshold are members compared.
+   The group with fewer tokens visits the other, so that sets are sent once for each place where
+   they are compared.
 
 Links between groups leave a task as the edges of a forest, so a large group of near copies never
 becomes a list of all its pairs.
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.text import add_columns, broadcast_up_to, column, hash_words, mix, slices, word_codes
@@ -27,6 +29,7 @@ from starmart.operators.graph import connected_components
 WORD_BUCKETS, TOKEN_BUCKETS = 1 << 17, 1 << 19
 GROUP_TOKENS = 100_000
 GROUP_SETS = 4
+VISITOR_TOKENS = 4 * GROUP_TOKENS  # about as many visit one copy of a group
 KEPT_BYTES = 5  # of a token's hash, when whole sets are sent to be compared
 FILTER_BITS = 1 << 23
 
@@ -122,13 +125,15 @@ def prefixes(docs: DataFrame, key_col: str, text_col: str, size: int, percent: i
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, key_col: str, text_col: str, size: int) -> DataFrame:
-    """The whole sets of the ``wanted`` keys: ``_key`` and ``tokens``, five bytes of each token's hash.
+    """``wanted`` with the whole sets of its keys: ``tokens`` holds five bytes of each token's hash.
 
-    Two different tokens of a pair of sets agree in 40 bits once in about ten million pairs.
+    Two different tokens of a pair of sets agree in 40 bits once in about ten million pairs. A
+    repeated key is read once in each task, so that it can't fill the tasks that compare sets.
 
     A bitmap of the wanted keys, of a fixed size, goes to the scan, so that few other texts are
     read further; the join then keeps exactly the wanted ones.
     """
+    wanted = broadcast_up_to(500_000, wanted)
     spot = F.pmod(F.xxhash64("_key"), F.lit(FILTER_BITS))
     parts = wanted.select((spot + 1).alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("part")) \
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits")).collect()
@@ -141,9 +146,12 @@ def sets_of(docs: DataFrame, wanted: DataFrame, key_col: str, text_col: str, siz
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
 
     def run(batches):
-        bitmap = np.unpackbits(shared.value).astype(bool)
+        bitmap, seen = np.unpackbits(shared.value).astype(bool), set()
         for batch in batches:
-            yield from (work(part) for part in slices([batch.filter(pa.array(bitmap[batch["spot"].to_numpy()]))], "text"))
+            batch = batch.filter(pa.array(bitmap[batch["spot"].to_numpy()]))
+            places = {key: i for i, key in enumerate(batch["_key"].to_pylist()) if key not in seen}
+            seen.update(places)
+            yield from (work(part) for part in slices([batch.take(pa.array(list(places.values()), pa.int64()))], "text"))
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         bounds, tokens, _ = shingles(part["text"], size)
@@ -152,7 +160,6 @@ def sets_of(docs: DataFrame, wanted: DataFrame, key_col: str, text_col: str, siz
         return pa.RecordBatch.from_arrays([part["_key"], pa.Array.from_buffers(pa.binary(), part.num_rows, [None, offsets, pa.py_buffer(tokens)])],
                                           names=["_key", "tokens"])
 
-    wanted = broadcast_up_to(500_000, wanted)
     plain = docs.select(column(key_col).cast("long").alias("_key"), column(text_col).alias("text")).where("_key is not null")
     return plain.withColumn("spot", spot).mapInArrow(run, "_key long, tokens binary").join(wanted, "_key")
 
@@ -224,44 +231,52 @@ def unpack_tokens(data: bytes | pa.Buffer) -> np.ndarray:
     return np.pad(short, ((0, 0), (0, 8 - KEPT_BYTES))).view(np.uint64).ravel()
 
 
-def pack_group(percent: int):
-    """A function that opens a group on its own and packs it into one row.
+def compare_groups(percent: int):
+    """A function that compares all sets of one place: members of its home group, and visitors with them.
 
-    The row has the members' keys, sizes and tokens, and the edges found among them.
+    Returns the edges found: ``src`` and ``dst``.
     """
-    def pack(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        keys, tokens = table["_key"].to_numpy(), table["tokens"].to_pylist()
-        sizes, joined = np.array([len(x) // KEPT_BYTES for x in tokens], np.int64), b"".join(tokens)
-        edges = open_groups((keys, np.concatenate([[0], np.cumsum(sizes)]), unpack_tokens(joined)), None, percent) \
-            if len(keys) > 1 else []
-        meets = table["meets"][0].as_py()
-        members = {name: pa.array([value if meets else None], pa.binary())
-                   for name, value in (("keys", keys.tobytes()), ("sizes", sizes.tobytes()), ("tokens", joined))}
-        return pa.table({"group": table["group"][:1], **members,
-                         "edges": pa.array([[{"src": x, "dst": y} for x, y in edges]], pa.list_(pa.struct([("src", pa.int64()), ("dst", pa.int64())])))})
-
-    return pack
-
-
-def link_groups(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Open every pair of different groups and return the edges found: ``src`` and ``dst``."""
-
-    def unpack(batch: pa.RecordBatch, row: int, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys, sizes = (np.frombuffer(batch[f"{side}_{c}"][row].as_buffer(), np.int64) for c in ("keys", "sizes"))
-        return keys, np.concatenate([[0], np.cumsum(sizes)]), unpack_tokens(batch[f"{side}_tokens"][row].as_buffer())
-
-    def run(batches):
-        for batch in batches:
-            edges = []
-            for row in range(batch.num_rows):
-                edges += open_groups(unpack(batch, row, "a"), unpack(batch, row, "b"), percent)
-            yield pa.RecordBatch.from_arrays([pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], names=["src", "dst"])
+    def packed(members: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes = [len(tokens) // KEPT_BYTES for tokens in members.values()]
+        return np.array(list(members), np.int64), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), unpack_tokens(b"".join(members.values()))
+
+    def run(table: pa.Table) -> pa.Table:
+        groups: dict[tuple, dict[int, bytes]] = {}
+        for group, home, own, key, tokens in zip(*(table[c].to_pylist() for c in ("group", "home", "own", "_key", "tokens")), strict=True):
+            groups.setdefault((group, home, own), {})[key] = tokens
+        sets = {kind: packed(members) for kind, members in groups.items()}
+        edges = []
+        for (_, home, own), members in sets.items():
+            if own and len(members[0]) > 1:
+                edges += open_groups(members, None, percent)
+            if home:
+                for (_, other_home, _), visitors in sets.items():
+                    if not other_home:
+                        edges += open_groups(visitors, members, percent)
+        return pa.table([pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], names=["src", "dst"])
+
+    return run
+
+
+def meeting_places(grouped: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Where each group is compared: ``group``, ``place``, whether it is at ``home`` there, and its ``own`` members are compared.
+
+    Of a pair, the group with fewer tokens visits the other. A group with very many visitors has
+    several places, each for a part of them.
+    """
+    tokens = grouped.groupBy("group").agg(F.sum("n").alias("tokens"))
+    a, b = (tokens.select(F.col("group").alias(x), F.struct("tokens", F.col("group").alias("id")).alias("of_" + x)) for x in "ab")
+    visits = pairs.join(a, "a").join(b, "b").select(F.least("of_a", "of_b").alias("visitor"), F.greatest("of_a", "of_b")["id"].alias("home"))
+    parts = visits.groupBy("home").agg(F.ceil(F.sum("visitor.tokens") / VISITOR_TOKENS).alias("parts"))
+    visits = visits.join(parts, "home").select("home", F.col("visitor.id").alias("visitor"), F.pmod(F.xxhash64("visitor.id"), F.col("parts")).alias("part"))
 
-    def side(name: str) -> DataFrame:
-        return groups.select(F.col("group").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("keys", "sizes", "tokens")])
+    def stay(df: DataFrame, group: str, home: str, part: Column, at_home: bool) -> DataFrame:
+        return df.select(F.col(group).alias("group"), F.xxhash64(home, part).alias("place"), F.lit(at_home).alias("home"),
+                         (part == 0 if at_home else F.lit(False)).alias("own"))
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "src long, dst long")
+    at_home = stay(visits, "home", "home", F.col("part"), True) \
+        .unionAll(stay(grouped.where("many"), "group", "group", F.lit(0).cast("long"), True)).distinct()
+    return at_home.unionAll(stay(visits, "visitor", "home", F.col("part"), False))
 
 
 def similar_components(docs: DataFrame, key_col: str = "doc_id", text_col: str = "text", size: int = 3, percent: int = 90) -> DataFrame:
@@ -287,7 +302,7 @@ def similar_components(docs: DataFrame, key_col: str = "doc_id", text_col: str =
     placed = rows.groupBy("_key").agg(F.min("token").alias("near"), F.first("n_shingles").alias("n"))
     loads = placed.groupBy("near").agg(F.count(F.lit(1)).alias("sets"), F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
     many = F.col("sets") >= GROUP_SETS
-    grouped = placed.join(loads, "near").select("_key", many.alias("many"), F.when(
+    grouped = placed.join(loads, "near").select("_key", "n", many.alias("many"), F.when(
         many, F.xxhash64("near", F.pmod(F.xxhash64("_key"), F.col("parts")))).otherwise(F.xxhash64("_key")).alias("group")).checkpoint()
 
     # Two groups meet if enough tokens are left in both, from their first common rare token on, for
@@ -306,12 +321,9 @@ def similar_components(docs: DataFrame, key_col: str = "doc_id", text_col: str =
         .where(F.col("many") | ((F.col("shared") + F.col("last") - 1) * (100 + percent) >= F.col("sizes") * percent)) \
         .select("a", "b").checkpoint()
 
-    meeting = pairs.select(F.col("a").alias("group")).unionAll(pairs.select("b")).distinct().withColumn("meets", F.lit(True))
-    wanted = grouped.join(meeting, "group", "left").where("many or meets") \
-        .select("_key", "group", F.coalesce("meets", F.lit(False)).alias("meets"))
-    groups = sets_of(docs, wanted, key_col, text_col, size).dropDuplicates(["_key"]).groupBy("group").applyInArrow(
-        pack_group(percent), "group long, keys binary, sizes binary, tokens binary, edges array<struct<src:long,dst:long>>").checkpoint()
-    edges = link_groups(groups, pairs, percent).unionByName(groups.select(F.inline("edges"))).checkpoint()
+    wanted = grouped.select("_key", "group").join(meeting_places(grouped, pairs), "group")
+    edges = sets_of(docs, wanted, key_col, text_col, size).groupBy("place") \
+        .applyInArrow(compare_groups(percent), "src long, dst long").checkpoint()
 
     linked = connected_components(edges, edges.select(F.col("src").alias("id")).unionAll(edges.select(F.col("dst").alias("id"))))
     classes = alike.where("copies > 1").select("digest", "n_shingles", F.col("_key").alias("id")) \
