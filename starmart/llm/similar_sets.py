@@ -268,7 +268,8 @@ def meeting_places(grouped: DataFrame, pairs: DataFrame) -> DataFrame:
     a, b = (tokens.select(F.col("group").alias(x), F.struct("tokens", F.col("group").alias("id")).alias("of_" + x)) for x in "ab")
     visits = pairs.join(a, "a").join(b, "b").select(F.least("of_a", "of_b").alias("visitor"), F.greatest("of_a", "of_b")["id"].alias("home"))
     parts = visits.groupBy("home").agg(F.ceil(F.sum("visitor.tokens") / VISITOR_TOKENS).alias("parts"))
-    visits = visits.join(parts, "home").select("home", F.col("visitor.id").alias("visitor"), F.pmod(F.xxhash64("visitor.id"), F.col("parts")).alias("part"))
+    visits = visits.join(parts, "home").select(
+        "home", F.col("visitor.id").alias("visitor"), F.pmod(F.xxhash64("visitor.id"), F.col("parts")).alias("part")).checkpoint()
 
     def stay(df: DataFrame, group: str, home: str, part: Column, at_home: bool) -> DataFrame:
         return df.select(F.col(group).alias("group"), F.xxhash64(home, part).alias("place"), F.lit(at_home).alias("home"),
