@@ -76,10 +76,59 @@ def test_language_model_scores(spark, monkeypatch):
     assert found[0]["score"] / len(ENGLISH) > 2 * found[1]["score"] / 60  # both negative
 
 
+def tree_score(training, text):
+    """log10 probability of a text by a context tree that is weighted node by node."""
+    depth, seen = language_model.DEPTH, {}
+
+    def steps(text):
+        data = b"\xff" * depth + " ".join((text or "").split()).encode().lower() + b"\xff"
+        for i in range(depth, len(data)):
+            bits = f"{data[i]:08b}"
+            yield from ((data[i - depth:i], bits[:j], int(bits[j])) for j in range(8))
+
+    for context, before, bit in (step for t in training for step in steps(t)):
+        for d in range(depth + 1):
+            seen.setdefault((context[depth - d:], before), [0, 0])[bit] += 1
+    own = {node: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi) for node, (a, b) in seen.items()}
+    weight, below = {}, Counter()
+    for node in sorted(seen, key=lambda node: -len(node[0])):
+        context, before = node
+        parts = (own[node], below[node])
+        weight[node] = own[node] if len(context) == depth else max(parts) + math.log1p(math.exp(-abs(parts[0] - parts[1]))) - math.log(2)
+        if context:
+            below[context[1:], before] += weight[node]
+    total = 0
+    for context, before, bit in steps(text):
+        chance = None
+        for d in range(depth, -1, -1):
+            node = context[depth - d:], before
+            if node in seen:
+                mine = (seen[node][bit] + 0.5) / (sum(seen[node]) + 1)
+                share = 1 if chance is None else math.exp(own[node] - math.log(2) - weight[node])
+                chance = share * mine + (1 - share) * (chance or 0)
+        total += math.log10(0.5 if chance is None else chance)
+    return total
+
+
+@pytest.mark.parametrize("frequent", [0, 40])
+def test_byte_scores_equal_a_plain_context_tree(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT_KEYS", frequent)  # so that all or most contexts take the join
+    chinese = "天气很好 他们和朋友一起去海边 "
+    training = [ENGLISH * 3, None, GERMAN, chinese * 2, "Привет мир"]
+    rows = [*enumerate([ENGLISH, chinese, "天边 很好", "привет", None, "zq\x01 \U0001f600", "a"])]
+    found = language_model.score(texts(spark, rows), texts(spark, [*enumerate(training)])).collect()
+    assert {r["doc_id"]: r["score"] for r in found} == {i: pytest.approx(tree_score(training, t), rel=1e-5) for i, t in rows}
+    untrained = language_model.score(texts(spark, [(0, "abc")]), texts(spark, [])).first()
+    assert untrained["score"] == pytest.approx(4 * math.log10(1 / 256))
+
+
 def test_context_tree_probabilities_sum_to_one(spark):
-    tree = language_model.train_tree(texts(spark, [(0, ENGLISH), (1, GERMAN)]))
     import numpy as np
 
-    assert np.allclose((10.0 ** tree.logs).sum(1), 1, atol=1e-4)
-    by_symbol = np.bincount(tree.symbol, 10.0 ** tree.byte_logs, language_model.SYMBOLS)
-    assert np.allclose(by_symbol, 1)
+    tree = language_model.train_tree(texts(spark, [(0, ENGLISH), (1, GERMAN)]))
+    # After a context that was seen, one seen in part, and one never seen.
+    for context in (b"ehtaew", b"ehtxyz", b"\x01\x02\x03\x04\x05\x06"):
+        keys = spark.range(256).select((F.col("id") + (int.from_bytes(context, "big") << 8)).alias("key"))
+        logs = [r["log"] for r in language_model.predict_rare(tree, keys).collect()]
+        assert len(logs) == 256
+        assert np.isclose((10.0 ** np.array(logs)).sum(), 1, atol=1e-4)
