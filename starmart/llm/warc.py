@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -107,17 +109,36 @@ def open_store(uri: str):
     return FileSystem.from_uri(uri)
 
 
+def folder_of(spark: SparkSession, source: str) -> str:
+    """The path of a source without its scheme, up to the first wildcard."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    whole = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    return re.split(r"/[^/]*[*?\[{]", whole)[0].rstrip("/")
+
+
+def archive_name(uri: str, folder: str) -> str:
+    """A file name without ``.warc.gz`` for the archive at ``uri``; different for each file below ``folder``.
+
+    Folders are part of the name. One that lacks the suffix gets a plus sign, which no other name holds.
+    """
+    path = unquote(urlsplit(uri).path)
+    inner = path.removeprefix(folder + "/") if path != folder else path.rsplit("/", 1)[-1]
+    name = quote(inner.lstrip("/"), safe="")
+    return name.removesuffix(".warc.gz") if name.endswith(".warc.gz") else name + "+"
+
+
 def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite whole-file gzip archives with a gzip member per record; return the index.
 
     Spark inflates each file once, as a stream, so archives may be of any size. Next to every
-    archive ``target`` gets a tab-separated ``.idx`` file: archive, offset, length, record id. Each
+    archive, named by its path below ``source``, ``target`` gets a tab-separated ``.idx`` file: archive, offset, length, record id. Each
     attempt of a task writes under a name of its own and renames the files when they are complete,
     so a repeated task leaves whole files. ``target`` must be a store that pyarrow opens on every
     executor. An empty folder of archives gives an empty index.
     """
     store, folder = open_store(target)
     store.create_dir(folder, recursive=True)
+    origin = folder_of(spark, source)
 
     def pack(name: str, stream: Iterator[bytes]) -> int:
         store, folder = open_store(target)
@@ -148,8 +169,7 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
                     yield ahead[1].as_py() + BREAK.encode()
                     ahead = next(pending, None)
 
-            name = path.rsplit("/", 1)[-1].split(".")[0]
-            yield pa.RecordBatch.from_pydict({"records": pa.array([pack(name, stream())], pa.int64())})
+            yield pa.RecordBatch.from_pydict({"records": pa.array([pack(archive_name(path, origin), stream())], pa.int64())})
 
     pieces = spark.read.option("lineSep", BREAK).text(source) \
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("piece"))

@@ -1,6 +1,8 @@
 """WARC archives, chat formatting, source mixing and toxicity, on small made-up rows."""
 
+import glob
 import hashlib
+import os
 import tempfile
 
 import pytest
@@ -27,6 +29,22 @@ def test_warc_round_trip(spark):
             assert (row["record_type"], row["refers_to"], bytes(row["payload"])) == ("response", None, payload)
 
 
+def test_archives_with_like_names_are_all_kept(spark):
+    root = tempfile.mkdtemp(prefix="warc-")
+    names = ["k=1/crawl.1.warc.gz", "k=1/crawl.2.warc.gz", "k=2/crawl.1.warc.gz", "k=2/crawl.1.gz"]
+    for i, name in enumerate(names):
+        warc.write_archives(spark.createDataFrame([(i, "http://x/", f"page {i}")], "page_id long, url string, html string").coalesce(1), f"{root}/{i}")
+        os.makedirs(os.path.dirname(f"{root}/all/{name}"), exist_ok=True)
+        with open(f"{root}/all/{name}", "wb") as out:
+            for part in sorted(glob.glob(f"{root}/{i}/part-*")):
+                with open(part, "rb") as file:
+                    out.write(file.read())
+    for target, source in (("a", f"{root}/all"), ("b", f"file://{root}/all/*/*")):
+        target = f"file://{root}/{target}"
+        found = warc.read_records(warc.normalise(spark, source, target), target).collect()
+        assert sorted(bytes(r["payload"]) for r in found) == [b"page %d" % i for i in range(len(names))]
+
+
 def test_chat_turns_are_read_back_exactly(spark):
     # Made-up turns full of control strings.
     turns = [(1, 0, "user", "a<"), (1, 1, "user", "|end|>\n<|end|>\n&lt; </s>[INST]"), (1, 2, "assistant", "<|next|>"), (1, 3, "assistant", ""),
