@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, language_id, language_model, mixing, quality, similar_sets, topk, toxicity, warc
+from starmart.llm import bpe, language_id, language_model, mixing, pii, quality, similar_sets, topk, toxicity, warc
 from starmart.sources.tables import fresh_dir, read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -96,3 +96,19 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text", "lang", every(5).alias("held_out"))
     model = language_id.train(docs.where("not held_out"))
     return language_id.identify(docs, model, keep=["doc_id", "held_out"]).select("doc_id", "held_out", "lang_pred", "score", "lang_spans")
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every text: counts and a digest of what the fixed rules find, and all spans."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+
+    def written(spans: str) -> Column:
+        names = F.array(*map(F.lit, pii.KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("usual_spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return pii.find_spans(docs, pii.train(docs), keep=["doc_id"]).select(
+        "doc_id", *[count(kind).alias(f"n_{name}") for kind, name in enumerate(pii.KINDS)],
+        F.sha2(written("usual_spans"), 256).alias("base_sha256"), written("pii_spans").alias("spans"))
