@@ -6,16 +6,27 @@ that Spark has committed (the one holding a ``_SUCCESS`` marker). A write
 that fails part-way therefore leaves the previous version readable, and a
 reader sees either the old or the new table, never a partial one. Old
 versions stay in place for the owner of the storage to expire.
+
+Tables that belong together are published together. They are written as staged
+versions, which no reader sees, and a release then names the version of every
+table. Writing that one small file switches all of them, and another release
+can take them back.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+RELEASES = "_releases"
+
+
+class NoEarlierRelease(RuntimeError):
+    """There is no earlier state to which the published tables could go back."""
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -61,12 +72,22 @@ class _Fs:
         jp = self._path(p)
         return bool(self._fs(jp).exists(jp))
 
-    def list_dirs(self, p: str) -> list[str]:
+    def list_names(self, p: str, folders: bool = True) -> list[str]:
+        """Names of the folders, or else of the files, in a folder; none if it does not exist."""
         jp = self._path(p)
         fs = self._fs(jp)
         if not fs.exists(jp):
             return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(jp) if s.isDirectory())
+        return sorted(s.getPath().getName() for s in fs.listStatus(jp) if s.isDirectory() == folders)
+
+    def write_at_once(self, p: str, text: str) -> None:
+        """Write a new file that readers see whole or not at all."""
+        folder, _, name = p.rpartition("/")
+        draft = f"{folder}/.{name}.draft"
+        self.write_text(draft, text)
+        source, target = self._path(draft), self._path(p)
+        if not self._fs(source).rename(source, target):
+            raise OSError(f"could not rename {draft} to {p}")
 
     def file_stamps(self, paths: list[str]) -> list[str]:
         """'path|length|modification time' of every file under ``paths`` (recursively)."""
@@ -118,24 +139,77 @@ class TableStore:
     def versions(self, name: str) -> list[str]:
         """Committed versions of a table, oldest first."""
         base = self.table_dir(name)
-        return [v for v in self._fs.list_dirs(base)
-                if v.startswith("v") and self._fs.exists(f"{base}/{v}/{SUCCESS_MARKER}")]
+        return [v for v in self._fs.list_names(base) if v.startswith("v") and self.is_complete(name, v)]
+
+    def is_complete(self, name: str, version: str) -> bool:
+        return self._fs.exists(f"{self.table_dir(name)}/{version}/{SUCCESS_MARKER}")
+
+    def releases(self) -> list[str]:
+        """Names of all releases, oldest first."""
+        return [n for n in self._fs.list_names(f"{self.root}/{RELEASES}", folders=False) if n.startswith("r")]
+
+    def release(self, name: str) -> dict:
+        """A release: ``tables`` has the version of each table, ``before`` names the release that it replaced."""
+        return json.loads(self._fs.read_text(f"{self.root}/{RELEASES}/{name}"))
+
+    def current_version(self, name: str) -> str | None:
+        """The version that readers see: the newest one written by itself, or the released one if that is newer."""
+        own = self.versions(name)[-1:]
+        newest = self.releases()[-1:]
+        if newest and (not own or newest[0][1:21] > own[0][1:21]):
+            return self.release(newest[0])["tables"].get(name) or next(iter(own), None)
+        return next(iter(own), None)
 
     def exists(self, name: str) -> bool:
-        return bool(self.versions(name))
+        return self.current_version(name) is not None
 
     def current_path(self, name: str) -> str:
-        vs = self.versions(name)
-        if not vs:
+        version = self.current_version(name)
+        if version is None:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
-        return f"{self.table_dir(name)}/{vs[-1]}"
+        return f"{self.table_dir(name)}/{version}"
+
+    def stage(self, name: str, df: DataFrame, **options) -> str:
+        """Write a version that only a release makes visible; returns its name."""
+        path = self.new_version_path(name, "s")
+        self._save(df, path, **options)
+        return path.rsplit("/", 1)[-1]
+
+    def read_version(self, name: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.table_dir(name)}/{version}")
+
+    def publish(self, versions: dict[str, str]) -> None:
+        """Switch all named tables to the given versions at once; tables released earlier stay in the release."""
+        newest = next(iter(self.releases()[-1:]), None)
+        known = self.release(newest)["tables"] if newest else {}
+        self._write_release({t: self.current_version(t) for t in known} | versions, newest)
+
+    def roll_back(self) -> list[str]:
+        """Return all released tables to the release before the current one; returns their names.
+
+        The current release is passed over from then on, so a second call goes back one further.
+        Fails and changes nothing if there is no earlier release, or if one of its tables is gone.
+        """
+        newest = next(iter(self.releases()[-1:]), None)
+        before = self.release(newest)["before"] if newest else None
+        if before is None:
+            raise NoEarlierRelease(f"no earlier release under {self.root}")
+        earlier = self.release(before)
+        if gone := [t for t, v in earlier["tables"].items() if not self.is_complete(t, v)]:
+            raise NoEarlierRelease(f"tables of the earlier release no longer exist: {gone}")
+        self._write_release(earlier["tables"], earlier["before"])
+        return list(earlier["tables"])
+
+    def _write_release(self, tables: dict[str, str], before: str | None) -> None:
+        name = f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self._fs.write_at_once(f"{self.root}/{RELEASES}/{name}", json.dumps({"tables": tables, "before": before}))
 
     def read(self, name: str, fmt: str = "parquet", **options) -> DataFrame:
         reader = self.spark.read.format(fmt).options(**options)
         return reader.load(self.current_path(name))
 
-    def new_version_path(self, name: str) -> str:
-        return f"{self.table_dir(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def new_version_path(self, name: str, kind: str = "v") -> str:
+        return f"{self.table_dir(name)}/{kind}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def write(self, name: str, df: DataFrame, fmt: str = "parquet", max_records_per_file: int | None = None,
               partition_by: list[str] | None = None, **options) -> DataFrame:
@@ -144,6 +218,12 @@ class TableStore:
         The new version only becomes visible once Spark has committed every file.
         """
         path = self.new_version_path(name)
+        self._save(df, path, fmt, max_records_per_file, partition_by, **options)
+        return self.spark.read.format(fmt).options(**options).load(path) if fmt != "parquet" \
+            else self.spark.read.parquet(path)
+
+    def _save(self, df: DataFrame, path: str, fmt: str = "parquet", max_records_per_file: int | None = None,
+              partition_by: list[str] | None = None, **options) -> None:
         w = df.write.format(fmt).mode("errorifexists").options(**options)
         if max_records_per_file:
             w = w.option("maxRecordsPerFile", int(max_records_per_file))
@@ -152,8 +232,6 @@ class TableStore:
         w.save(path)
         if not self._fs.exists(f"{path}/{SUCCESS_MARKER}"):
             self._fs.write_text(f"{path}/{SUCCESS_MARKER}", "")
-        return self.spark.read.format(fmt).options(**options).load(path) if fmt != "parquet" \
-            else self.spark.read.parquet(path)
 
 
 def replace_table(df: DataFrame, store: TableStore, name: str, chunk_rows: int = 500_000) -> DataFrame:

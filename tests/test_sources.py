@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import models, refresh
 from starmart.sources import files
-from starmart.sources.tables import TableStore
+from starmart.sources.tables import NoEarlierRelease, TableStore
 
 # Made-up raw export rows exercising quoting, markers and date shapes.
 CSV_TEXT = (
@@ -136,11 +136,52 @@ def test_extracts_keep_outer_blanks(spark):
     assert sorted(refresh.read_extract(spark, store, "mart_movies", mart.schema).collect()) == sorted(mart.collect())
 
 
-def test_run_reuses_only_current_versions(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+def test_refresh_reuses_tables_of_the_same_inputs(spark):
+    store, built = TableStore(spark, tempfile.mkdtemp(prefix="wh-")), []
     for inputs, rows in (("a", 3), ("b", 5), ("a", 3)):  # back to the first inputs
-        refresh._Run(store, inputs).table("t", lambda rows=rows: spark.range(rows))
+        run = refresh.Refresh(store, inputs)
+        run.table("t", lambda rows=rows: built.append(rows) or spark.range(rows))
+        run.publish()
         assert store.read("t").count() == rows
+    assert built == [3, 5]
+
+
+def test_releases_switch_all_tables_and_go_back(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    counts = lambda: [store.read(t).count() for t in ("a", "b")]
+
+    def stage(*sizes):
+        return {t: store.stage(t, spark.range(n)) for t, n in zip("ab", sizes, strict=True)}
+
+    first = stage(1, 2)
+    assert not store.exists("a")
+    store.publish(first)
+    with pytest.raises(NoEarlierRelease):
+        store.roll_back()
+    second, third = stage(3, 4), stage(5, 6)
+    assert counts() == [1, 2]
+    store.publish(second)
+    store.publish(third)
+    assert counts() == [5, 6]
+    assert sorted(store.roll_back()) == ["a", "b"] and counts() == [3, 4]
+    store.roll_back()
+    assert counts() == [1, 2]
+    with pytest.raises(NoEarlierRelease):
+        store.roll_back()
+    store.publish(third)
+    store.write("a", spark.range(9))  # a table written by itself is newer than the release
+    assert counts() == [9, 6]
+    store.publish({"b": second["b"]})
+    assert counts() == [9, 4]
+    store.roll_back()
+    assert counts()[1] == 6
+
+
+@pytest.mark.parametrize("value", ["12d", "x", "1e3", "12.5", "0x1F", "99999999999999999999"])
+def test_unreadable_ids_stop_the_load(spark, value):
+    rows = spark.createDataFrame([("1", "a"), (value, "b")], "id string, title string")
+    with pytest.raises(Exception, match="not a whole number"):
+        refresh.type_raw_movies(rows).collect()
 
 
 def test_replace_is_whole_and_failed_write_keeps_old_version(spark):
