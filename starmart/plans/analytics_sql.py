@@ -217,6 +217,12 @@ MOVIE_STATUS_HISTORY_SQL = (
     "SELECT id, status, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to, "
     "lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) IS NULL AS is_current FROM V")
 
+DAILY_BOX_OFFICE_SQL = (
+    "WITH K AS (SELECT id, export_day, revenue, row_number() OVER (PARTITION BY id, export_day ORDER BY loaded_at DESC, revenue DESC) AS r "
+    "FROM movie_exports WHERE revenue <> 0 AND lower(CAST(revenue AS VARCHAR)) NOT LIKE '%nan%') "
+    "SELECT id, export_day, revenue AS revenue_to_date, revenue - lag(revenue) OVER w AS earned, "
+    "export_day - lag(export_day) OVER w AS days FROM K WHERE r = 1 WINDOW w AS (PARTITION BY id ORDER BY export_day)")
+
 DAILY_ACTIVE_MOVIES_SQL = (
     f"WITH {MERGED_CTE}, K AS (SELECT DISTINCT id FROM M WHERE id IS NOT NULL) "
     "SELECT e.export_day, count(DISTINCT e.id) AS movies, count(DISTINCT k.id) AS known_movies, "

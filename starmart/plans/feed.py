@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from starmart.functions import hours_after_day_start, week_start
 from starmart.operators.sketches import approx_distinct_by
+from starmart.sources.keyed import KeyedTables
+from starmart.sources.tables import TableStore
 
 FEED_COLUMNS = ["id", "export_day", "loaded_at", "popularity", "vote_average", "vote_count", "revenue", "status"]
 MEASURES = ["popularity", "vote_average", "vote_count", "revenue", "status"]
@@ -82,25 +84,37 @@ def movie_status_history(exports: DataFrame) -> DataFrame:
     return status_versions(daily_status(exports))
 
 
-def merge_status_history(history: DataFrame, exports: DataFrame) -> DataFrame:
-    """Extend an existing history with new export days.
+def status_tables(store: TableStore) -> KeyedTables:
+    """The kept status of every id and day, and the history made from it."""
+    return KeyedTables(store, "id", {"daily_status": "id long, export_day date, status string",
+                                     "status_history": "id long, status string, valid_from date, valid_to date, is_current boolean"})
 
-    Only movies with new days are touched: their current version and the new
-    days are re-walked, which closes the current version where the status
-    changes and opens new ones; other movies keep their rows as they are.
-    Rerunning with days already covered changes nothing.
+
+def update_status_history(store: TableStore, exports: DataFrame) -> None:
+    """Bring new export rows, however late, into the status history kept in ``store``.
+
+    The greatest status of each id and day is kept, so a late row can change, split or join versions
+    that are closed already. Only the buckets of ids in ``exports`` are walked and written again, and
+    rows that came before change nothing.
     """
-    new_days = daily_status(exports)
-    touched = new_days.select("id").distinct()
-    hist_t = history.join(touched, "id", "left_semi")
-    untouched = history.join(touched, "id", "left_anti")
-    # Earlier days of a touched movie, rebuilt from its versions' first days.
-    known = hist_t.select("id", F.col("valid_from").alias("export_day"), "status")
-    last_known = hist_t.groupBy("id").agg(F.max("valid_from").alias("_last"))
-    fresh = new_days.join(last_known, "id", "left").where(
-        F.col("_last").isNull() | (F.col("export_day") > F.col("_last"))).select("id", "export_day", "status")
-    rewalked = status_versions(known.unionByName(fresh))
-    return untouched.unionByName(rewalked)
+    tables, new = status_tables(store), daily_status(exports).checkpoint()
+    buckets = tables.touched(new)
+    if buckets:
+        daily = tables.read("daily_status", buckets).unionByName(new.select("id", "export_day", "status")) \
+            .groupBy("id", "export_day").agg(F.max("status").alias("status")).checkpoint()
+        tables.update({"daily_status": daily, "status_history": status_versions(daily)}, buckets)
+
+
+def daily_box_office(exports: DataFrame) -> DataFrame:
+    """What each movie earned since its last exported day, from its cumulative revenue.
+
+    A day's figure is the revenue loaded last (ties: the greatest); NULL, NaN and 0 are unknown and left out.
+    """
+    known = exports.where(F.col("revenue").isNotNull() & ~F.isnan("revenue") & (F.col("revenue") != 0))
+    figures = known.groupBy("id", "export_day").agg(F.max(F.struct("loaded_at", "revenue"))["revenue"].alias("revenue_to_date"))
+    w = Window.partitionBy("id").orderBy("export_day")
+    return figures.select("id", "export_day", "revenue_to_date", (F.col("revenue_to_date") - F.lag("revenue_to_date").over(w)).alias("earned"),
+                          F.date_diff("export_day", F.lag("export_day").over(w)).alias("days"))
 
 
 def latest_exports(exports: DataFrame) -> DataFrame:

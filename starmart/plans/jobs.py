@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, discovery, feed, learning, models
+from starmart.plans import analytics, discovery, feed, learning, models, partners
 from starmart.sources.tables import TableStore, fresh_dir, read_table
 
 
@@ -60,6 +60,19 @@ def fct_movies_data(spark: SparkSession, base: str, target: str | None = None) -
     return _store(spark, target).write("fct_movies_data", models.fct_movies_data(merged(spark, base)))
 
 
+def fct_movie_money(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    return _store(spark, target).write("fct_movie_money", models.fct_movie_money(merged(spark, base)))
+
+
+def link_partner_movies(spark: SparkSession, base: str) -> DataFrame:
+    return partners.link_partner_movies(merged(spark, base), read_table(spark, base, "partner_movies"))
+
+
+def fill_movies_from_partner(spark: SparkSession, base: str) -> DataFrame:
+    movies, offers = merged(spark, base).checkpoint(), read_table(spark, base, "partner_movies")
+    return partners.fill_movies_from_partner(movies, offers, partners.link_partner_movies(movies, offers))
+
+
 def mart_movies(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     dm = models.dim_movies(merged(spark, base), languages(spark, base))
     return _store(spark, target).write("mart_movies", models.mart_movies(dm))
@@ -236,6 +249,10 @@ def co_credit_components(spark: SparkSession, base: str) -> DataFrame:
     return discovery.co_credit_components(merged(spark, base))
 
 
+def actor_distance(spark: SparkSession, base: str) -> DataFrame:
+    return discovery.actor_distance(merged(spark, base))
+
+
 def heavy_hitter_actors(spark: SparkSession, base: str) -> DataFrame:
     return discovery.heavy_hitter_actors(merged(spark, base))
 
@@ -294,14 +311,14 @@ def popularity_spikes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def movie_status_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Type-2 status history; an existing history under ``target`` is extended with the feed's new days."""
+    """Type-2 status history; a history kept under ``target`` takes in the feed's rows, late ones too."""
     store = _store(spark, target)
-    exports = _exports(spark, base)
-    if store.exists("movie_status_history"):
-        history = feed.merge_status_history(store.read("movie_status_history"), exports)
-    else:
-        history = feed.movie_status_history(exports)
-    return store.write("movie_status_history", history)
+    feed.update_status_history(store, _exports(spark, base))
+    return feed.status_tables(store).read("status_history")
+
+
+def daily_box_office(spark: SparkSession, base: str) -> DataFrame:
+    return feed.daily_box_office(_exports(spark, base))
 
 
 def daily_active_movies(spark: SparkSession, base: str) -> DataFrame:

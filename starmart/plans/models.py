@@ -193,6 +193,20 @@ def fct_movies_data(merged: DataFrame, partitions: int | None = None) -> DataFra
                 .select("release_date", "movie_id", "credits_id", "genre_id", "production_company_id"))
 
 
+def fct_movie_money(merged: DataFrame) -> DataFrame:
+    """Each movie's budget and revenue, shared equally among its genre and company combinations.
+
+    Summed over any genres or companies the shares never count a movie twice. Keys are as in the fact.
+    """
+    has_id = F.col("id").isNotNull()
+    lists = {c: F.when(has_id, F.transform(distinct_tokens(c), lambda t: F.md5(t))) for c in ("genres", "production_companies")}
+    keyed = merged.select("release_date", F.when(has_id, surrogate_key("id", "title")).alias("movie_id"), "budget", "revenue",
+                          *[F.coalesce(v, F.array(F.lit(None).cast("string"))).alias(c) for c, v in lists.items()])
+    shares = F.size("genres") * F.size("production_companies")
+    return keyed.select("release_date", "movie_id", F.explode("genres").alias("genre_id"), "production_companies", *[(F.col(c) / shares).alias(c) for c in ("budget", "revenue")]) \
+        .select("release_date", "movie_id", "genre_id", F.explode("production_companies").alias("production_company_id"), "budget", "revenue")
+
+
 def mart_movies(dim_movie: DataFrame) -> DataFrame:
     """One reporting row per merged movie: the movie dimension without its key."""
     return dim_movie.select(*MART_MOVIE_COLUMNS)

@@ -142,3 +142,13 @@ MOVIE_GENRE_BRIDGE_SQL = _bridge_sql("genres", "genre")
 MOVIE_CREDIT_BRIDGE_SQL = _bridge_sql("credits", "credit")
 MOVIE_COMPANY_BRIDGE_SQL = _bridge_sql("production_companies", "production_company")
 MOVIE_KEYWORD_BRIDGE_SQL = _bridge_sql("keywords", "keyword")
+
+FCT_MOVIE_MONEY_SQL = (
+    f"WITH {_STAGING_CTES}, "
+    "P AS (SELECT DISTINCT id, title, release_date, budget, revenue, genres_row, production_companies_row FROM S), "
+    "C AS (SELECT *, count(*) OVER (PARTITION BY id) AS n FROM P) "
+    f"SELECT release_date, CASE WHEN id IS NOT NULL THEN {_key('id', 'title')} END AS movie_id, "
+    f"CASE WHEN genres_row IS NOT NULL THEN {_key('genres_row')} END AS genre_id, "
+    f"CASE WHEN production_companies_row IS NOT NULL THEN {_key('production_companies_row')} END AS production_company_id, "
+    "budget / n AS budget, revenue / n AS revenue FROM C"
+)

@@ -182,7 +182,12 @@ class TableStore:
         """Switch all named tables to the given versions at once; tables released earlier stay in the release."""
         newest = next(iter(self.releases()[-1:]), None)
         known = self.release(newest)["tables"] if newest else {}
-        self._write_release({t: self.current_version(t) for t in known} | versions, newest)
+        own = {t: v for t in known if "/" not in t for v in self.versions(t)[-1:] if v[1:21] > newest[1:21]}
+        self._write_release(known | own | versions, newest)
+
+    def released(self) -> dict[str, str]:
+        """The versions that the current release names."""
+        return next((self.release(r)["tables"] for r in self.releases()[-1:]), {})
 
     def roll_back(self) -> list[str]:
         """Return all released tables to the release before the current one; returns their names.

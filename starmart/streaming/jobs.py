@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from starmart.functions import epoch_day_start_micros
 from starmart.operators.reshape import merge_duplicates
 from starmart.plans import feed, models
+from starmart.sources.keyed import KeyedTables
 from starmart.sources.tables import TableStore, _Fs, fresh_dir
 
 
@@ -120,23 +121,42 @@ def stream_latest_measures(spark: SparkSession, source: str, glob: str | None =
                            target: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Each movie's latest exported measures, upserted into a keyed table after every batch."""
     store = TableStore(spark, target or fresh_dir(spark, "stream-latest"))
+    tables = KeyedTables(store, "id", {"latest_measures": feed.FEED_SCHEMA})
     src = stream_source(spark, source, feed.FEED_SCHEMA, glob, files_per_batch).select(*feed.FEED_COLUMNS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = feed.latest_exports(batch)
-        if store.exists("latest_measures"):
-            latest = feed.latest_exports(store.read("latest_measures").unionByName(latest))
-        store.write("latest_measures", latest)
+        latest = feed.latest_exports(batch).select(*feed.FEED_COLUMNS).checkpoint()
+        if buckets := tables.touched(latest):
+            tables.update({"latest_measures": feed.latest_exports(tables.read("latest_measures", buckets).unionByName(latest))}, buckets)
 
     run_batches(src, upsert, f"{store.root}/_checkpoints/latest")
-    return store.read("latest_measures").select(*feed.FEED_COLUMNS)
+    return tables.read("latest_measures")
+
+
+def stream_movie_status_history(spark: SparkSession, source: str, glob: str | None = "movie_exports.parquet",
+                                target: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """The type-2 history of release statuses, kept current from the export stream, late rows included.
+
+    Taking in a batch twice changes nothing, so a restart neither loses nor repeats rows.
+    """
+    store = TableStore(spark, target or fresh_dir(spark, "stream-status"))
+    src = stream_source(spark, source, feed.FEED_SCHEMA, glob, files_per_batch).select(*feed.FEED_COLUMNS)
+    run_batches(src, lambda batch, _: feed.update_status_history(store, batch), f"{store.root}/_checkpoints/status")
+    return feed.status_tables(store).read("status_history")
+
+
+def _merged_tables(store: TableStore) -> KeyedTables:
+    fields = [T.StructField(c, T.DateType() if c == "release_date" else models.RAW_TYPES[c]) for c in models.MERGED_COLUMNS]
+    return KeyedTables(store, "id", {"merged_movies": T.StructType(fields)})
 
 
 def _merge_batch(store: TableStore, batch: DataFrame) -> DataFrame:
-    partial = models.merge_movie_records(batch)
-    if store.exists("merged_movies"):
-        partial = merge_duplicates(store.read("merged_movies").unionByName(partial), "id", models.MERGED_COLUMNS)
-    return store.write("merged_movies", partial.select(*models.MERGED_COLUMNS))
+    """Combine a batch's merge with the stored one, in the buckets of its ids; returns the whole merged table."""
+    tables, partial = _merged_tables(store), models.merge_movie_records(batch).checkpoint()
+    if buckets := tables.touched(partial):
+        both = tables.read("merged_movies", buckets).unionByName(partial)
+        tables.update({"merged_movies": merge_duplicates(both, "id", models.MERGED_COLUMNS).select(*models.MERGED_COLUMNS)}, buckets)
+    return tables.read("merged_movies")
 
 
 def stream_merge_movie_records(spark: SparkSession, source: str, glob: str | None = "movies.parquet",
@@ -150,7 +170,7 @@ def stream_merge_movie_records(spark: SparkSession, source: str, glob: str | Non
     store = TableStore(spark, target or fresh_dir(spark, "stream-merge"))
     src = stream_source(spark, source, models.RAW_SCHEMA, glob, files_per_batch)
     run_batches(src, lambda b, i: _merge_batch(store, b), f"{store.root}/_checkpoints/merge")
-    return store.read("merged_movies")
+    return _merged_tables(store).read("merged_movies")
 
 
 def dimension_tokens(merged: DataFrame) -> DataFrame:

@@ -1,17 +1,25 @@
 """Reports, feed queries, streams and operator jobs against their reference SQL."""
 
+import datetime as dt
 import os
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import analytics_sql as sql
-from starmart.plans import jobs, models_sql, operator_jobs
+from starmart.plans import feed, jobs, models_sql, operator_jobs
+from starmart.sources.keyed import KeyedTables
+from starmart.sources.tables import TableStore
 from starmart.streaming import jobs as streaming
 from tests.conftest import data_root
-from tests.oracle import assert_same
+from tests.oracle import assert_same, rows
 
 CASES = [
     (jobs.genre_year_summary, sql.GENRE_YEAR_SUMMARY_SQL),
+    (jobs.daily_box_office, sql.DAILY_BOX_OFFICE_SQL),
+    (jobs.fct_movie_money, models_sql.FCT_MOVIE_MONEY_SQL),
+    (streaming.stream_movie_status_history, sql.MOVIE_STATUS_HISTORY_SQL),
     (jobs.company_revenue_leaders, sql.COMPANY_REVENUE_LEADERS_SQL),
     (jobs.actor_career_span, sql.ACTOR_CAREER_SPAN_SQL),
     (jobs.language_market_share, sql.LANGUAGE_MARKET_SHARE_SQL),
@@ -77,16 +85,29 @@ def test_query_matches_sql(spark, job, query, folder):
     assert_same(job(spark, base), base, query)
 
 
-def test_status_history_merge_equals_full_rebuild(spark):
-    from pyspark.sql import functions as F
+def test_status_history_takes_late_days(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    days = "id long, export_day date, loaded_at timestamp, popularity double, vote_average double, vote_count double, revenue double, status string"
+    row = lambda id_, day, status: (id_, dt.date(2024, 1, day), None, None, None, None, None, status)
+    # A late day splits a version that was open, and then one that was closed; a greater status of the same day joins them again.
+    loads = [[row(1, d, "A") for d in (1, 2, 4, 5)] + [row(2, 1, "B")], [row(1, 3, "B")], [row(1, 2, "C")], [row(1, 3, None)], [row(1, 3, "C"), row(3, 9, "A")]]
+    seen = []
+    for load in loads:
+        seen += load
+        feed.update_status_history(store, spark.createDataFrame(load, days))
+        found = feed.status_tables(store).read("status_history")
+        assert rows(found.toPandas()) == rows(feed.movie_status_history(spark.createDataFrame(seen, days)).toPandas())
+    assert found.where("id = 1").count() == 3
 
-    from starmart.plans import feed
-    from tests.oracle import rows
 
-    base = os.path.join(data_root(), "odd")
-    exports = spark.read.parquet(f"{base}/movie_exports.parquet")
-    first = feed.movie_status_history(exports.where(F.col("export_day") < "2024-07-01"))
-    merged = feed.merge_status_history(first, exports)
-    assert rows(merged.toPandas()) == rows(feed.movie_status_history(exports).toPandas())
-    again = feed.merge_status_history(merged, exports)
-    assert rows(again.toPandas()) == rows(merged.toPandas())
+def test_small_updates_leave_other_buckets_alone(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    tables = KeyedTables(store, "id", {"t": "id long, n long"}, buckets=16)
+    rows_ = spark.range(200).select("id", F.lit(1).cast("long").alias("n"))
+    tables.update({"t": rows_}, tables.touched(rows_))
+    before = store.released()
+    buckets = tables.touched(spark.range(1))
+    tables.update({"t": tables.read("t", buckets).withColumn("n", F.lit(2).cast("long"))}, buckets)
+    changed = [t for t, v in store.released().items() if before[t] != v]
+    assert len(changed) == 1 and tables.read("t").count() == 200
+    assert 0 < tables.read("t").where("n = 2").count() < 60
