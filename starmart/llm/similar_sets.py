@@ -258,22 +258,28 @@ def compare_groups(percent: int):
     return run
 
 
+def mark(key: str) -> Column:
+    """One of 64 bits for a set, so that a number can tell which members of a group are meant, and a few others."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
+
+
 def meeting_places(grouped: DataFrame, pairs: DataFrame) -> DataFrame:
     """Where each group is compared: ``group``, ``place``, whether it is at ``home`` there, and its ``own`` members are compared.
 
     Of a pair, the group with fewer tokens visits the other. A group with very many visitors has
-    several places, each for a part of them.
+    several places, each for a part of them. ``who`` marks the visitor's members that have to come.
     """
     tokens = grouped.groupBy("group").agg(F.sum("n").alias("tokens"))
     a, b = (tokens.select(F.col("group").alias(x), F.struct("tokens", F.col("group").alias("id")).alias("of_" + x)) for x in "ab")
-    visits = pairs.join(a, "a").join(b, "b").select(F.least("of_a", "of_b").alias("visitor"), F.greatest("of_a", "of_b")["id"].alias("home"))
+    visits = pairs.join(a, "a").join(b, "b").select(F.least("of_a", "of_b").alias("visitor"), F.greatest("of_a", "of_b")["id"].alias("home"),
+                                                    F.when(F.col("of_a") < F.col("of_b"), F.col("awho")).otherwise(F.col("bwho")).alias("who"))
     parts = visits.groupBy("home").agg(F.ceil(F.sum("visitor.tokens") / VISITOR_TOKENS).alias("parts"))
     visits = visits.join(parts, "home").select(
-        "home", F.col("visitor.id").alias("visitor"), F.pmod(F.xxhash64("visitor.id"), F.col("parts")).alias("part")).checkpoint()
+        "home", F.col("visitor.id").alias("visitor"), "who", F.pmod(F.xxhash64("visitor.id"), F.col("parts")).alias("part")).checkpoint()
 
     def stay(df: DataFrame, group: str, home: str, part: Column, at_home: bool) -> DataFrame:
         return df.select(F.col(group).alias("group"), F.xxhash64(home, part).alias("place"), F.lit(at_home).alias("home"),
-                         (part == 0 if at_home else F.lit(False)).alias("own"))
+                         (part == 0 if at_home else F.lit(False)).alias("own"), (F.lit(-1).cast("long") if at_home else F.col("who")).alias("who"))
 
     at_home = stay(visits, "home", "home", F.col("part"), True) \
         .unionAll(stay(grouped.where("many"), "group", "group", F.lit(0).cast("long"), True)).distinct()
@@ -308,21 +314,22 @@ def similar_components(docs: DataFrame, key_col: str = "doc_id", text_col: str =
 
     # Two groups meet if enough tokens are left in both, from their first common rare token on, for
     # the least overlap. Two lone sets have ``shared`` tokens in common up to the last rare one, and
-    # after it no more than are left in either.
+    # after it no more than are left in either. Only members with a common token have to visit.
     columns = rows.join(grouped, "_key").groupBy("token", "group") \
-        .agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.max("room").alias("room"), F.first("many").alias("many"))
-    a, b = (columns.select("token", *[F.col(c).alias(x + c) for c in ("group", "least", "most", "room", "many")]) for x in "ab")
+        .agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.max("room").alias("room"), F.first("many").alias("many"), F.bit_or(mark("_key")).alias("who"))
+    a, b = (columns.select("token", *[F.col(c).alias(x + c) for c in ("group", "least", "most", "room", "many", "who")]) for x in "ab")
     room = F.least("aroom", "broom")
     pairs = a.join(b, "token").where("agroup < bgroup") \
         .where((F.col("amost") * 100 >= F.col("bleast") * percent) & (F.col("bmost") * 100 >= F.col("aleast") * percent)) \
         .groupBy(F.col("agroup").alias("a"), F.col("bgroup").alias("b")) \
         .agg(F.count(F.lit(1)).alias("shared"), F.max(room).alias("first"), F.min(room).alias("last"),
-             F.min(F.col("aleast") + F.col("bleast")).alias("sizes"), F.max(F.col("amany") | F.col("bmany")).alias("many")) \
+             F.min(F.col("aleast") + F.col("bleast")).alias("sizes"), F.max(F.col("amany") | F.col("bmany")).alias("many"),
+             F.bit_or("awho").alias("awho"), F.bit_or("bwho").alias("bwho")) \
         .where(F.col("first") * (100 + percent) >= F.col("sizes") * percent) \
         .where(F.col("many") | ((F.col("shared") + F.col("last") - 1) * (100 + percent) >= F.col("sizes") * percent)) \
-        .select("a", "b").checkpoint()
+        .select("a", "b", "awho", "bwho").checkpoint()
 
-    wanted = grouped.select("_key", "group").join(meeting_places(grouped, pairs), "group")
+    wanted = grouped.select("_key", "group").join(meeting_places(grouped, pairs), "group").where(F.col("who").bitwiseAND(mark("_key")) != 0).drop("who")
     edges = sets_of(docs, wanted, key_col, text_col, size).groupBy("place") \
         .applyInArrow(compare_groups(percent), "src long, dst long").checkpoint()
 
