@@ -37,7 +37,8 @@ class WordEncoder:
     end-of-word suffix, lower-casing and dropping white space.
     """
 
-    REMEMBERED = 250_000
+    REMEMBERED = 50_000  # pieces whose ids are kept, as bytes
+    AT_ONCE = 50_000  # words
     SHORT = 40
 
     def __init__(self, path: str):
@@ -49,6 +50,7 @@ class WordEncoder:
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = special
+        self.control = {i: np.int32(i).tobytes() for i in special.values()}
         self.letters = {b: c for b, c in byte_letters().items() if chr(b) != c}
 
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
@@ -82,7 +84,7 @@ class WordEncoder:
         self.reach: dict[str, int] = {}  # by their first three letters, how long inner tokens get
         for letters in self.inner:
             self.reach[letters[:3]] = max(len(letters), self.reach.get(letters[:3], 0))
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def merge(self, letters: str, end: bool = True) -> list[int]:
         """Exact encoding: always merge the pair of the lowest rank, the leftmost first."""
@@ -209,7 +211,7 @@ class WordEncoder:
         failing = np.unique(owner[inside[~fits]]).tolist()
         for i, ids in zip(failing, self.merge_all([pieces[i] for i in failing]), strict=True):
             proposed[i] = ids
-        self.known.update(zip(pieces, proposed, strict=True))
+        self.known.update((p, np.array(ids, np.int32).tobytes()) for p, ids in zip(pieces, proposed, strict=True))
 
     def cut(self, word: str) -> list[str | int]:
         """The pieces of a word that are encoded on their own; ids for control tokens."""
@@ -224,20 +226,19 @@ class WordEncoder:
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of distinct words: ``(bounds, ids)``."""
-        if len(self.known) > self.REMEMBERED:
-            self.known.clear()
-        cut = [self.cut(w) for w in words]
-        known = self.known
-        self.learn([*dict.fromkeys(p for pieces in cut for p in pieces if type(p) is str and p not in known)])
-        ids, ends = [], [0]
-        for pieces in cut:
-            for p in pieces:
-                if type(p) is str:
-                    ids += known[p]
-                else:
-                    ids.append(p)
-            ends.append(len(ids))
-        return np.array(ends, np.int64), np.array(ids, np.int32)
+        found = []
+        for start in range(0, len(words), self.AT_ONCE):
+            cut = [self.cut(w) for w in words[start:start + self.AT_ONCE]]
+            if len(self.known) > self.REMEMBERED:
+                self.forget()
+            known = self.known
+            self.learn([*dict.fromkeys(p for pieces in cut for p in pieces if type(p) is str and p not in known)])
+            found += [b"".join([known[p] if type(p) is str else self.control[p] for p in pieces]) for pieces in cut]
+        bounds = np.cumsum([0, *map(len, found)]) // 4
+        return bounds, np.frombuffer(b"".join(found), np.int32)
+
+    def forget(self) -> None:
+        self.known.clear()
 
 
 @lru_cache(maxsize=1)
@@ -273,7 +274,12 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str
         ends, ids = gather(*encoder(tokenizer).encode(words.to_pylist()), codes)
         return [pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(ids))]
 
-    return add_columns(docs, text_col, f"`{ids_col}` array<int>", work, keep)
+    def free() -> None:
+        """Leave the worker process to other tasks without the memory of this one."""
+        encoder(tokenizer).forget()
+        pa.default_memory_pool().release_unused()
+
+    return add_columns(docs, text_col, f"`{ids_col}` array<int>", work, keep, limit=2 << 20, after=free)
 
 
 def decode(tokens: DataFrame, tokenizer: str, ids_col: str = "token_ids", text_col: str = "decoded",

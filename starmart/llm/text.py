@@ -78,11 +78,11 @@ def column(name: str):
 
 
 def add_columns(df: DataFrame, text_col: str, added: str, work: Callable[[pa.RecordBatch], list[pa.Array]],
-                keep: list[str] | None = None, limit: int = SLICE_BYTES) -> DataFrame:
+                keep: list[str] | None = None, limit: int = SLICE_BYTES, after: Callable[[], None] | None = None) -> DataFrame:
     """Add the columns of the DDL string ``added``, computed by ``work`` from slices of the rows.
 
     Input columns in ``keep`` (default: all) are passed on; one that has the name of an added
-    column is replaced by it.
+    column is replaced by it. ``after`` is called in each task once its rows are done.
     """
     new = T.StructType.fromDDL(added)
     taken = {f.name.lower() for f in new}
@@ -94,6 +94,8 @@ def add_columns(df: DataFrame, text_col: str, added: str, work: Callable[[pa.Rec
     def run(batches):
         for part in slices(batches, text_col, limit):
             yield pa.RecordBatch.from_arrays([*(part[c] for c in passed), *work(part)], names=names)
+        if after:
+            after()
 
     return wanted.mapInArrow(run, T.StructType([*kept, *new]))
 
