@@ -28,7 +28,8 @@ SUBTREE = 2  # preceding bytes that all contexts of a subtree share
 PARTS = 509  # groups of subtrees
 END = 0xFF  # a byte that UTF-8 never uses
 FREQUENT_WORDS = 1 << 17
-FREQUENT_KEYS = 1 << 22
+FREQUENT_KEYS = 1 << 22  # the most whose probabilities are sent to all executors
+OFTEN = 2  # times that such a key occurs at least, at every size of the training texts
 HELD_KEYS = 1 << 22  # distinct keys after which a task passes its counts on
 PART_BYTES = 16 << 20
 
@@ -209,6 +210,7 @@ def train_tree(texts: DataFrame, text_col: str = "text") -> ContextTree:
         highest = parents(highest)
         top.append(highest)
     least = int((np.cumsum(unpack(found["sizes"]).reshape(-1, 512).sum(0)[::-1])[::-1] > FREQUENT_KEYS).sum())
+    least = max(least, int(sizes(np.array([OFTEN]))[0]))
     shared = texts.sparkSession.sparkContext.broadcast([tuple(level) for level in top])
 
     def frequent(batches):
