@@ -30,7 +30,7 @@ WORD_BUCKETS, TOKEN_BUCKETS = 1 << 17, 1 << 19
 GROUP_TOKENS = 100_000
 GROUP_SETS = 4
 VISITOR_TOKENS = 4 * GROUP_TOKENS  # about as many visit one copy of a group
-KEPT_BYTES = 5  # of a token's hash, when whole sets are sent to be compared
+KEPT_BITS = 40  # of a token's hash, when whole sets are sent to be compared
 FILTER_BITS = 1 << 23
 
 
@@ -124,8 +124,29 @@ def prefixes(docs: DataFrame, key_col: str, text_col: str, size: int, percent: i
     return add_columns(plain, "text", "n_shingles long, digest binary, prefix array<long>", work, ["_key"])
 
 
+def pack_tokens(tokens: np.ndarray) -> bytes:
+    """The first 40 bits of sorted tokens in little more than four bytes each.
+
+    The lower 32 bits are stored as they are. The upper eight never fall, so a row of bits holds
+    them: a one for each token, after as many zeros as its upper bits count.
+    """
+    short = tokens >> np.uint64(64 - KEPT_BITS)
+    steps = np.zeros(len(short) + 256, bool)
+    steps[(short >> np.uint64(32)).astype(np.int64) + np.arange(len(short))] = True
+    return short.astype(np.uint32).tobytes() + np.packbits(steps).tobytes()
+
+
+def unpack_tokens(data: bytes) -> np.ndarray:
+    """Tokens as numbers from their packed form."""
+    # n tokens take 4 n bytes and (n + 256) bits, the last byte filled up.
+    n = (len(data) - 32) * 8 // 33
+    steps = np.flatnonzero(np.unpackbits(np.frombuffer(data, np.uint8, offset=4 * n)))
+    upper = (steps - np.arange(n)).astype(np.uint64)
+    return (upper << np.uint64(32)) | np.frombuffer(data, np.uint32, n)
+
+
 def sets_of(docs: DataFrame, wanted: DataFrame, key_col: str, text_col: str, size: int) -> DataFrame:
-    """``wanted`` with the whole sets of its keys: ``tokens`` holds five bytes of each token's hash.
+    """``wanted`` with the whole sets of its keys: ``tokens`` holds 40 bits of each token's hash, packed.
 
     Two different tokens of a pair of sets agree in 40 bits once in about ten million pairs. A
     repeated key is read once in each task, so that it can't fill the tasks that compare sets.
@@ -155,10 +176,8 @@ def sets_of(docs: DataFrame, wanted: DataFrame, key_col: str, text_col: str, siz
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         bounds, tokens, _ = shingles(part["text"], size)
-        tokens = np.ascontiguousarray(tokens.view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES])
-        offsets = pa.py_buffer((bounds * KEPT_BYTES).astype(np.int32))
-        return pa.RecordBatch.from_arrays([part["_key"], pa.Array.from_buffers(pa.binary(), part.num_rows, [None, offsets, pa.py_buffer(tokens)])],
-                                          names=["_key", "tokens"])
+        sets = pa.array([pack_tokens(tokens[start:end]) for start, end in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+        return pa.RecordBatch.from_arrays([part["_key"], sets], names=["_key", "tokens"])
 
     plain = docs.select(column(key_col).cast("long").alias("_key"), column(text_col).alias("text")).where("_key is not null")
     return plain.withColumn("spot", spot).mapInArrow(run, "_key long, tokens binary").join(wanted, "_key")
@@ -225,20 +244,14 @@ def open_groups(left: tuple[np.ndarray, np.ndarray, np.ndarray], right: tuple[np
     return [(int(keys[a]), int(keys[b])) for a, b in forest.edges]
 
 
-def unpack_tokens(data: bytes | pa.Buffer) -> np.ndarray:
-    """Tokens as numbers from their kept bytes."""
-    short = np.frombuffer(data, np.uint8).reshape(-1, KEPT_BYTES)
-    return np.pad(short, ((0, 0), (0, 8 - KEPT_BYTES))).view(np.uint64).ravel()
-
-
 def compare_groups(percent: int):
     """A function that compares all sets of one place: members of its home group, and visitors with them.
 
     Returns the edges found: ``src`` and ``dst``.
     """
     def packed(members: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        sizes = [len(tokens) // KEPT_BYTES for tokens in members.values()]
-        return np.array(list(members), np.int64), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), unpack_tokens(b"".join(members.values()))
+        sets = [unpack_tokens(tokens) for tokens in members.values()]
+        return np.array(list(members), np.int64), np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64), np.concatenate(sets)
 
     def run(table: pa.Table) -> pa.Table:
         groups: dict[tuple, dict[int, bytes]] = {}

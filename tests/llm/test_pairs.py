@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from starmart.llm import similar_sets, topk
@@ -56,3 +57,11 @@ def test_top_k_equals_brute_force(spark):
     for query, best in found.items():
         scores = sorted((-sum(x * y for x, y in zip(known[query], v, strict=True)), i) for i, v in known.items() if i != query)[:7]
         assert [best[rank] for rank in range(1, 8)] == [(i, -s) for s, i in scores]
+
+
+def test_packed_tokens_come_back():
+    draw = np.random.default_rng(3)
+    for n in (0, 1, 2, 7, 8, 9, 255, 256, 257, 5000):
+        tokens = np.sort(draw.integers(0, 2**64, n, dtype=np.uint64))
+        tokens[:1], tokens[1:][-1:] = 0, 2**64 - 1
+        assert np.array_equal(similar_sets.unpack_tokens(similar_sets.pack_tokens(tokens)), tokens >> np.uint64(24))
