@@ -85,8 +85,8 @@ def case_when(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shared_subquery(spark: SparkSession, base: str) -> DataFrame:
-    """One merged result feeding two branches: per movie its list sizes and its key."""
-    m = jobs.merged(spark, base)
+    """One merged result, stored once and read by two branches: per movie its list sizes and its key."""
+    m = jobs.merged(spark, base).select("id", "title", "credits").checkpoint()
     sizes = m.transform(lambda d: d.select("id", F.size(fn.distinct_tokens("credits")).alias("n_credits")))
     keys = m.transform(lambda d: d.select("id", fn.surrogate_key("id", "title").alias("movie_id")))
     return sizes.join(keys, sizes["id"].eqNullSafe(keys["id"])).select(sizes["id"], "n_credits", "movie_id")
@@ -140,12 +140,13 @@ def distinct_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_values(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct credit tokens of the staging product, NULL included."""
-    return reshape.distinct_values(models.stg_movies(jobs.merged(spark, base)), "credits_row")
+    """Distinct credit tokens of the staging product, NULL included; only this list is spread out."""
+    credits = reshape.fan_out(jobs.merged(spark, base).select("id", "credits"), "id", {"credits": "credits_row"})
+    return reshape.distinct_values(credits, "credits_row")
 
 
 def regrain(spark: SparkSession, base: str) -> DataFrame:
-    """The staging product reduced back to one row per merged movie."""
+    """Movies spread out by genre, reduced back to one row per merged movie."""
     return star_paths.movie_grain(jobs.merged(spark, base))
 
 
@@ -167,7 +168,8 @@ def split_list(spark: SparkSession, base: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession, base: str) -> DataFrame:
     """Distinct genre tokens with their single-column keys."""
-    toks = reshape.distinct_values(models.stg_movies(jobs.merged(spark, base)), "genres_row")
+    genres = reshape.fan_out(jobs.merged(spark, base).select("id", "genres"), "id", {"genres": "genres_row"})
+    toks = reshape.distinct_values(genres, "genres_row")
     return toks.select("genres_row", fn.surrogate_key("genres_row").alias("genre_id"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.reshape import grouped_max, regrain
+from starmart.operators.reshape import fan_out, grouped_max, regrain
 from starmart.operators.star import join_residual, resolve_keys, star_join
 from starmart.plans import models
 
@@ -63,5 +63,5 @@ def mart_actors_through_star(merged: DataFrame, languages: DataFrame) -> DataFra
 
 
 def movie_grain(merged: DataFrame) -> DataFrame:
-    """The fanned-out staging table reduced back to one row per movie (multi-column DISTINCT)."""
-    return regrain(models.stg_movies(merged), models.MERGED_COLUMNS)
+    """Movies spread out by genre, reduced back to one row per movie (multi-column DISTINCT)."""
+    return regrain(fan_out(merged, "id", {"genres": "genres_row"}), models.MERGED_COLUMNS)

@@ -61,6 +61,17 @@ def test_zip_scan_binds_by_header_and_ignores_other_members(spark):
     assert str(merged[1]) == "2020-01-05" and str(merged[2]) == "2020-01-05" and 3 not in merged
 
 
+def test_zip_scan_reads_archives_of_any_size(spark):
+    folder = tempfile.mkdtemp(prefix="zip large ")
+    path = os.path.join(folder, "a%20b.zip")
+    with open(path, "wb") as file:  # an archive may follow other bytes; these take no room on the disk
+        file.truncate(3 << 30)
+    with zipfile.ZipFile(path, "a") as archive:
+        archive.writestr("movies.csv", "id,title\n1,a\n2,b\n")
+    assert os.path.getsize(path) > 3 << 30
+    assert {tuple(r) for r in files.zip_csv_scan(spark, folder, "movies.csv").collect()} == {("1", "a"), ("2", "b")}
+
+
 def test_zip_scan_fails_on_missing_member(spark):
     folder = tempfile.mkdtemp(prefix="zip-")
     _zip(os.path.join(folder, "a.zip"), {"other.csv": "a\n1\n"})
