@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import broadcast_up_to, column
+from starmart.llm.text import broadcast_up_to, column, named, numbered
 
 
 def uniform(seed: int, *keys: Column | str) -> Column:
@@ -58,7 +58,7 @@ def mix_sources(docs: DataFrame, key_cols: tuple[str, ...] = ("doc_id", "text"),
                 seed: int = 0) -> DataFrame:
     """Repeat documents so that sources reach their target weights, in random order over all partitions.
 
-    Adds the column ``copy`` (1, 2, ...); a column of that name is replaced. Rows alike in all
+    Adds the column ``copy`` (1, 2, ...); a column of that name is replaced, all others are kept whatever their names. Rows alike in all
     ``key_cols`` are repeated alike. NULL is a source of its own, NULL keys and texts count as
     values, and an empty table gives an empty table. Only one row per source is joined to the
     documents, so a source that holds most rows needs no splitting.
@@ -66,12 +66,12 @@ def mix_sources(docs: DataFrame, key_cols: tuple[str, ...] = ("doc_id", "text"),
     rates = repetition_rates(docs, source_col, weights, flattening, size)
     steps = broadcast_up_to(10_000, rates.select("_source", poisson_steps(F.col("rate")).alias("_steps")))
     columns = [c for c in docs.columns if c.lower() != "copy"]
-    keys = [column(c) for c in key_cols]
-    drawn = docs.withColumn("_draw", uniform(seed, *keys)) \
-        .join(steps, column(source_col).eqNullSafe(F.col("_source"))) \
+    # The documents' columns bear numbers until the end, so that none can clash with a column made here.
+    drawn = docs.select(*numbered(columns), uniform(seed, *[column(c) for c in key_cols]).alias("_draw"), column(source_col).alias("_own")) \
+        .join(steps, F.col("_own").eqNullSafe(F.col("_source"))) \
         .withColumn("_copies", F.size(F.filter("_steps", lambda step: F.col("_draw") > step)))
-    repeated = drawn.where("_copies > 0").select(*[column(c) for c in columns], F.col("_draw"),
+    repeated = drawn.where("_copies > 0").select(*map(str, range(len(columns))), "_draw",
                                                  F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
     placed = repeated.withColumn("_place", F.xxhash64(F.lit(seed + 1), F.col("_draw"), F.col("copy")))
     return placed.repartition(F.col("_place")).sortWithinPartitions(F.xxhash64("_place"), "_place") \
-        .select(*[column(c) for c in columns], "copy")
+        .select(*named(columns), "copy")

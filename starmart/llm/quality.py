@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import column
+from starmart.llm.text import column, named, numbered
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -58,12 +58,13 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     names are replaced.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words"]
-    columns = [column(c) for c in docs.columns if c.lower() not in counts]
+    kept = [c for c in docs.columns if c.lower() not in counts]
+    columns = [str(i) for i in range(len(kept))]  # numbers until the end, so that none can clash with a column made here
     text = F.coalesce(column(text_col), F.lit(""))
     stop = [*dict.fromkeys(w for word in STOP_WORDS for w in (word, word.capitalize()))]
 
     # Each step names arrays that the next one reads several times, so none is computed twice.
-    split = docs.select(*columns, text.alias("_text"),
+    split = docs.select(*numbered(kept), text.alias("_text"),
                         F.filter(F.split(text, SPACE), lambda w: w != "").alias("_words"),
                         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"))
     starts = F.sequence(F.lit(1), F.size("_words") - (WINDOW - 1))
@@ -90,7 +91,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     new_words = F.transform("_found", lambda at, i: F.when(i == 0, F.lit(WINDOW)).otherwise(
         F.least(F.lit(WINDOW), at - F.get("_found", i - 1))))
     return found.withColumn("n_repeat_words", F.coalesce(total(new_words), F.lit(0).cast("long"))) \
-        .select(*columns, *counts)
+        .select(*named(kept), *counts)
 
 
 def apply_rules(docs: DataFrame, text_col: str = "text",

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +77,16 @@ def column(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def numbered(names: list[str]) -> list[Column]:
+    """Columns renamed to 0, 1, ..., so that they clash with no name that an operator makes on the way."""
+    return [column(name).alias(str(i)) for i, name in enumerate(names)]
+
+
+def named(names: list[str]) -> list[Column]:
+    """The columns of :func:`numbered` under their own names again."""
+    return [F.col(str(i)).alias(name) for i, name in enumerate(names)]
+
+
 def add_columns(df: DataFrame, text_col: str, added: str, work: Callable[[pa.RecordBatch], list[pa.Array]],
                 keep: list[str] | None = None, limit: int = SLICE_BYTES, after: Callable[[], None] | None = None) -> DataFrame:
     """Add the columns of the DDL string ``added``, computed by ``work`` from slices of the rows.

@@ -54,9 +54,12 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
     greatest, least = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
     bounds = products(np.maximum(queries, 0), greatest) + products(np.minimum(queries, 0), least)
     order = np.argsort(-bounds, axis=1, kind="stable")
-    # Score and rank by id share one integer: greater is better.
-    none, span = np.iinfo(np.int64).min, len(ids)
-    best = np.full((len(queries), k), none)
+    # Score and rank by id share one integer: greater is better. Scores too large for that take numbers of any length.
+    span = len(ids)
+    lowest = products(np.maximum(queries, 0), least) + products(np.minimum(queries, 0), greatest)
+    reach = max(int(bounds.max(initial=0)), -int(lowest.min(initial=0)))
+    number, none = (np.int64, np.iinfo(np.int64).min) if (reach + 1) * span < 2**63 else (object, -(2**127))
+    best = np.full((len(queries), k), none, number)
     live = np.arange(len(queries))
     for step in range(len(starts)):
         block = order[live, step]
@@ -67,13 +70,13 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
             break
         for b in np.unique(block):
             rows, at = live[block == b], slice(starts[b], starts[b] + BLOCK)
-            keys = products(queries[rows], vectors[at]) * span + (span - 1 - place[at])
+            keys = products(queries[rows], vectors[at]).astype(number) * span + (span - 1 - place[at])
             keys[place[at] == own[rows, None]] = none
             both = np.concatenate([best[rows], keys], axis=1)
             best[rows] = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
     row, at = np.nonzero(best != none)
     keys = best[row, at]
-    return row, ids[by_id][span - 1 - keys % span], keys // span
+    return row, ids[by_id][(span - 1 - keys % span).astype(np.int64)], (keys // span).astype(np.int64)
 
 
 def packed(vectors: DataFrame, group: str, rows: int, width: int) -> DataFrame:

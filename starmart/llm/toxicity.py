@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import column
+from starmart.llm.text import column, named, numbered
 
 STEMS = (4, 5)  # lengths of word beginnings that are features of their own
 FOLDS = 3
@@ -139,12 +139,13 @@ def score(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFrame:
     """
     names = {category: f"{category}_probability" for category in chain.models}
     taken = {name.lower() for name in names.values()}
-    rest = docs.select(*[column(c) for c in docs.columns if c.lower() not in taken])
+    kept = [c for c in docs.columns if c.lower() not in taken]
     if None in chain.models.values():
-        return rest.withColumns({name: F.lit(None).cast("double") for name in names.values()})
-    out = vectors(rest, column(text_col), chain.features)
+        return docs.select(*map(column, kept), *[F.lit(None).cast("double").alias(name) for name in names.values()])
+    # The documents' columns bear numbers until the end, so that none can clash with a column made here.
+    out = vectors(docs.select(*numbered(kept), column(text_col).alias("_text")), F.col("_text"), chain.features)
     earlier = []
     for i, (category, model) in enumerate(chain.models.items()):
         out = predicted(with_earlier(out, earlier), model, f"_p{i}").drop("_input")
         earlier.append(f"_p{i}")
-    return out.drop("_features").withColumnsRenamed({f"_p{i}": name for i, name in enumerate(names.values())})
+    return out.select(*named(kept), *[F.col(f"_p{i}").alias(name) for i, name in enumerate(names.values())])

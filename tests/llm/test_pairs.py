@@ -65,3 +65,14 @@ def test_packed_tokens_come_back():
         tokens = np.sort(draw.integers(0, 2**64, n, dtype=np.uint64))
         tokens[:1], tokens[1:][-1:] = 0, 2**64 - 1
         assert np.array_equal(similar_sets.unpack_tokens(similar_sets.pack_tokens(tokens)), tokens >> np.uint64(24))
+
+
+def test_vectors_with_very_large_components(spark):
+    rows = [(i, [sign * 2**29 + i, 7 * i]) for i, sign in enumerate((1, -1, 1, 1, -1, 0))]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<bigint>")
+    found = {}
+    for r in topk.top_k(vectors, vectors, 4).orderBy("rank").collect():
+        found.setdefault(r["query_id"], []).append((r["id"], r["score"]))
+    for i, a in rows:
+        scores = [(j, sum(x * y for x, y in zip(a, b, strict=True))) for j, b in rows if j != i]
+        assert found[i] == sorted(scores, key=lambda s: (-s[1], s[0]))[:4]

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import chat, mixing, toxicity, warc
+from starmart.llm import chat, mixing, quality, toxicity, warc
 
 
 def test_warc_round_trip(spark):
@@ -86,3 +86,16 @@ def test_toxicity_chain_learns_both_categories(spark):
         assert (row["threat_probability"] > 0.5) == (known and row["doc_id"] % 6 == 0)
     nothing = toxicity.train(docs, labels.limit(0), ["rude", "threat"])
     assert toxicity.score(docs, nothing).where("threat_probability is null").count() == 401
+
+
+def test_columns_of_any_name_are_passed_on(spark):
+    names = ["_text", "_words", "_lines", "_windows", "_features", "_input", "_p0", "_draw", "_source", "_steps", "_copies", "_place", "0", "a.b"]
+    docs = spark.range(60).select("id", F.when(F.col("id") % 2 == 0, "you fool go away").otherwise("a nice day at the sea").alias("text"),
+                                  F.lit("web").alias("source"), *[F.concat(F.lit(name), F.col("id")).alias(name) for name in names])
+    labels = docs.select("id", (F.col("id") % 2 == 0).cast("int").alias("rude"))
+    chain = toxicity.train(docs, labels, ["rude"], key_col="id", least_texts=1)
+    for out in (toxicity.score(docs, chain), quality.apply_rules(docs), mixing.mix_sources(docs, ("id",), weights={"web": 1.0}, size=3.0)):
+        assert out.columns[:len(docs.columns)] == docs.columns
+        rows = out.collect()
+        assert rows
+        assert all(row[name] == f"{name}{row['id']}" for row in rows for name in names)
