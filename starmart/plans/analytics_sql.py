@@ -185,6 +185,16 @@ DUPLICATE_TITLE_GROUPS_SQL = (
     "SELECT norm_title, count(DISTINCT id) AS ids, min(id) AS min_id, max(id) AS max_id FROM T GROUP BY 1 "
     "HAVING count(DISTINCT id) >= 2")
 
+UNIFY_NAME_VARIANTS_SQL = (
+    f"WITH {MERGED_CTE}, B AS (" + " UNION ALL ".join(
+        f"SELECT DISTINCT '{c}' AS dimension, id, unnest(string_split({c}, '-')) AS token FROM M WHERE id IS NOT NULL AND {c} IS NOT NULL"
+        for c in ("credits", "genres", "production_companies")) + "), "
+    "T AS (SELECT *, lower(regexp_replace(trim(nfc_normalize(token)), '\\s+', ' ', 'g')) AS norm FROM B), "
+    "G AS (SELECT dimension, token, norm, count(*) AS token_movies FROM T GROUP BY ALL), "
+    "S AS (SELECT dimension, norm, count(DISTINCT id) AS name_movies FROM T GROUP BY ALL) "
+    "SELECT dimension, token, first_value(token) OVER (PARTITION BY dimension, norm ORDER BY token_movies DESC, token) AS name, "
+    "token_movies, name_movies FROM G JOIN S USING (dimension, norm)")
+
 TITLE_WORD_INDEX_SQL = (
     f"WITH {MERGED_CTE}, W AS (SELECT id, unnest(regexp_split_to_array(lower(nfc_normalize(title)), "
     "'[^\\p{L}\\p{N}]+')) AS word FROM M WHERE id IS NOT NULL AND title IS NOT NULL) "
@@ -204,6 +214,16 @@ POPULARITY_MOVING_AVERAGE_SQL = (
     "avg(v) OVER w AS ma7, CAST(count(*) OVER w AS INTEGER) AS days_in_window FROM DP "
     "WINDOW w AS (PARTITION BY id ORDER BY export_day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)")
 
+DAILY_POPULARITY_CHART_SQL = (
+    "WITH C AS (SELECT CAST(unnest(generate_series(min(export_day), max(export_day), INTERVAL 1 DAY)) AS DATE) AS day FROM movie_exports), "
+    "L AS (SELECT C.day, id, popularity, row_number() OVER (PARTITION BY C.day, id ORDER BY export_day DESC, loaded_at DESC, popularity DESC) AS n "
+    "FROM C JOIN movie_exports ON export_day <= C.day WHERE popularity IS NOT NULL AND CAST(popularity AS VARCHAR) NOT IN ('nan', '-nan')), "
+    "R AS (SELECT day, id, popularity, row_number() OVER (PARTITION BY day ORDER BY popularity DESC, id) AS rank FROM L WHERE n = 1), "
+    "T AS (SELECT * FROM R WHERE rank <= 100) "
+    "SELECT T.day, CAST(T.rank AS INTEGER) AS rank, T.id, T.popularity, CAST(P.rank AS INTEGER) AS previous_rank, "
+    "CAST((SELECT count(*) FROM T E WHERE E.id = T.id AND E.day <= T.day) AS INTEGER) AS days_on_chart "
+    "FROM T LEFT JOIN T P ON P.id = T.id AND P.day = T.day - 1")
+
 POPULARITY_SPIKES_SQL = (
     f"WITH {_DAILY_POP}, L AS (SELECT id, export_day, v, lag(export_day) OVER w AS pd, lag(v) OVER w AS pv "
     "FROM DP WINDOW w AS (PARTITION BY id ORDER BY export_day)) "

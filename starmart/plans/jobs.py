@@ -277,6 +277,12 @@ def title_word_index(spark: SparkSession, base: str) -> DataFrame:
     return discovery.title_word_index(merged(spark, base))
 
 
+def unify_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    movies = merged(spark, base).select("id", "credits", "genres", "production_companies").checkpoint()
+    return discovery.unify_name_variants({"credits": models.movie_credit_bridge(movies), "genres": models.movie_genre_bridge(movies),
+                                          "production_companies": models.movie_company_bridge(movies)})
+
+
 def duplicate_title_groups(spark: SparkSession, base: str) -> DataFrame:
     return discovery.duplicate_title_groups(merged(spark, base))
 
@@ -306,6 +312,10 @@ def popularity_moving_average(spark: SparkSession, base: str) -> DataFrame:
     return feed.popularity_moving_average(_exports(spark, base))
 
 
+def daily_popularity_chart(spark: SparkSession, base: str) -> DataFrame:
+    return feed.daily_popularity_chart(_exports(spark, base))
+
+
 def popularity_spikes(spark: SparkSession, base: str) -> DataFrame:
     return feed.popularity_spikes(_exports(spark, base))
 

@@ -47,6 +47,8 @@ CASES = [
     (jobs.title_word_index, sql.TITLE_WORD_INDEX_SQL),
     (jobs.late_arrival_report, sql.LATE_ARRIVAL_REPORT_SQL),
     (jobs.popularity_moving_average, sql.POPULARITY_MOVING_AVERAGE_SQL),
+    (jobs.daily_popularity_chart, sql.DAILY_POPULARITY_CHART_SQL),
+    (jobs.unify_name_variants, sql.UNIFY_NAME_VARIANTS_SQL),
     (jobs.popularity_spikes, sql.POPULARITY_SPIKES_SQL),
     (jobs.movie_status_history, sql.MOVIE_STATUS_HISTORY_SQL),
     (jobs.daily_active_movies, sql.DAILY_ACTIVE_MOVIES_SQL),
