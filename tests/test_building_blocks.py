@@ -1,12 +1,13 @@
 """Single operators: their values on small made-up rows, and the jobs that apply them to the movie tables."""
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import reshape
-from starmart.plans import jobs, operator_jobs
+from starmart.plans import discovery, feed, jobs, operator_jobs
 from starmart.sources import tables
 from tests.test_plans import plan
 
@@ -87,3 +88,22 @@ def test_two_branches_read_one_stored_merge(spark, sf0001):
     found = {r["id"]: r["n_credits"] for r in out.collect()}
     assert len(found) == jobs.merged(spark, sf0001).count()
     assert {i: n for i, n in found.items() if i in sizes} == sizes
+
+
+def test_chart_carries_popularity_over_days_without_an_export(spark):
+    day, at = (lambda d: dt.date(2024, 2, d)), dt.datetime(2024, 3, 1)
+    rows = [(1, day(27), at, 5.0), (2, day(27), at, 9.0), (3, day(27), at, 1.0), (1, day(29), at, 9.5), (3, day(28), at, float("nan")), (2, day(29), at, None)]
+    chart = feed.daily_popularity_chart(spark.createDataFrame(rows, "id long, export_day date, loaded_at timestamp, popularity double"), places=2)
+    assert values(chart) == sorted([
+        (day(27), 1, 2, 9.0, None, 1), (day(27), 2, 1, 5.0, None, 1), (day(28), 1, 2, 9.0, 1, 2), (day(28), 2, 1, 5.0, 2, 2),
+        (day(29), 1, 1, 9.5, 2, 3), (day(29), 2, 2, 9.0, 1, 3)], key=repr)
+    assert feed.daily_popularity_chart(chart.limit(0).selectExpr("id", "day as export_day", "now() as loaded_at", "popularity")).count() == 0
+
+
+def test_spellings_share_the_most_frequent_name(spark):
+    # Made-up names: two spellings on one movie count it once; an accent makes another name.
+    pairs = [(1, "Ann Example"), (2, "Ann Example"), (2, "ann  example "), (3, "ANN EXAMPLE"), (4, "Änn Example"), (4, "A\u0308nn Example"), (5, "")]
+    found = discovery.unify_name_variants({"credits": spark.createDataFrame(pairs, "id long, credit string")})
+    assert {r["token"]: (r["name"], r["token_movies"], r["name_movies"]) for r in found.collect()} == {
+        "Ann Example": ("Ann Example", 2, 3), "ann  example ": ("Ann Example", 1, 3), "ANN EXAMPLE": ("Ann Example", 1, 3),
+        "Änn Example": ("A\u0308nn Example", 1, 1), "A\u0308nn Example": ("A\u0308nn Example", 1, 1), "": ("", 1, 1)}
