@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, discovery, feed, learning, models, partners
+from starmart.plans import analytics, catalogue, discovery, feed, learning, models, partners
 from starmart.sources.tables import TableStore, fresh_dir, read_table
 
 
@@ -73,6 +73,16 @@ def fill_movies_from_partner(spark: SparkSession, base: str) -> DataFrame:
     return partners.fill_movies_from_partner(movies, offers, partners.link_partner_movies(movies, offers))
 
 
+def new_partner_films(spark: SparkSession, base: str) -> DataFrame:
+    offers = read_table(spark, base, "partner_movies")
+    return partners.new_partner_films(offers, partners.link_partner_movies(merged(spark, base), offers))
+
+
+def movie_documents(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """One JSON document per movie, written and read back."""
+    return catalogue.write_documents(catalogue.movie_documents(merged(spark, base).checkpoint(), languages(spark, base)), _store(spark, target))
+
+
 def mart_movies(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     dm = models.dim_movies(merged(spark, base), languages(spark, base))
     return _store(spark, target).write("mart_movies", models.mart_movies(dm))

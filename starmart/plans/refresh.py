@@ -154,6 +154,13 @@ def build_models(spark: SparkSession, store: TableStore, run: Refresh | None = N
     Everything else that ``run`` has staged is published with them. If the check fails, nothing is.
     """
     run = run or Refresh(store)
+    stage_models(run)
+    run.publish()
+    return list(MODEL_TABLES)
+
+
+def stage_models(run: Refresh) -> None:
+    """Build and check the ten model tables of a refresh without publishing them."""
     raw, langs = run.read(RAW_TABLE), run.read("languages")
     merged = run.table(MERGED_TABLE, lambda: models.merge_movie_records(raw))
     spread = models.fanout_partitions(merged)
@@ -168,13 +175,11 @@ def build_models(spark: SparkSession, store: TableStore, run: Refresh | None = N
     run.table("mart_genres", lambda: models.mart_genres(merged, langs))
     run.table("mart_productions", lambda: models.mart_productions(merged, langs))
     run.table("mart_actors", lambda: models.mart_actors(merged, langs))
-    _check_and_publish(run)
-    return list(MODEL_TABLES)
+    _check(run)
 
 
-def _check_and_publish(run: Refresh) -> None:
+def _check(run: Refresh) -> None:
     _assert_integrity(star_integrity_check(*(run.read(t) for t in ("dim_movies", "dim_credits", "dim_genres", "dim_production_companies", "fct_movies_data"))))
-    run.publish()
 
 
 def table_report(spark: SparkSession, store: TableStore, tables: list[str]) -> DataFrame:
@@ -311,7 +316,8 @@ def incremental_refresh(spark: SparkSession, store: TableStore, new_raw: DataFra
     run.write("dim_production_companies", models.dim_production_companies(merged))
     _swap_labelled(run, affected, fresh, langs)
     run.write(RAW_TABLE, new_raw, max_records_per_file=500_000)
-    _check_and_publish(run)
+    _check(run)
+    run.publish()
     return table_report(spark, store, MODEL_TABLES)
 
 

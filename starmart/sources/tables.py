@@ -205,9 +205,37 @@ class TableStore:
         self._write_release(earlier["tables"], earlier["before"])
         return list(earlier["tables"])
 
-    def _write_release(self, tables: dict[str, str], before: str | None) -> None:
-        name = f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def history(self) -> list[str]:
+        """The current release and those to which ``roll_back`` can return, newest first."""
+        found = self.releases()[-1:]
+        while found and (before := self.release(found[-1])["before"]):
+            found.append(before)
+        return found
+
+    def replace_history(self, tables: dict[str, str], earlier: dict[str, dict[str, str]]) -> None:
+        """Publish ``tables`` and make ``earlier`` all that ``roll_back`` can return to.
+
+        ``earlier`` has new table versions by the release that they replace, newest first. They take
+        that release's place in time, so readers never see them before a return.
+        """
+        before = None
+        for replaced, versions in reversed(earlier.items()):
+            before = self._write_release(versions, before, replaced[1:21])
+        self._write_release(tables, before)
+
+    def unused_paths(self) -> list[str]:
+        """Folders of old table versions that neither readers nor ``roll_back`` can reach, for the storage's owner to delete."""
+        kept = [self.release(r)["tables"] for r in self.history()]
+        unused = []
+        for name in (n for n in self._fs.list_names(self.root) if n[0] not in "._"):
+            used = {self.current_version(name)} | {v for tables in kept for t, v in tables.items() if t.split("/")[0] == name}
+            unused += [f"{self.table_dir(name)}/{v}" for v in self._fs.list_names(self.table_dir(name)) if v not in used]
+        return unused
+
+    def _write_release(self, tables: dict[str, str], before: str | None, at: str | None = None) -> str:
+        name = f"r{at or f'{time.time_ns():020d}'}-{uuid.uuid4().hex[:8]}"
         self._fs.write_at_once(f"{self.root}/{RELEASES}/{name}", json.dumps({"tables": tables, "before": before}))
+        return name
 
     def read(self, name: str, fmt: str = "parquet", **options) -> DataFrame:
         reader = self.spark.read.format(fmt).options(**options)
