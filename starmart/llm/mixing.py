@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.text import broadcast_up_to, column, named, numbered
 
+LARGEST_RATE = 64
+
 
 def uniform(seed: int, *keys: Column | str) -> Column:
     """A number in (0, 1) from a hash of the keys."""
@@ -32,6 +34,18 @@ def poisson_steps(rate: Column) -> Column:
         .otherwise(F.array().cast("array<double>"))
 
 
+def poisson_copies(draw: Column, steps: Column, draws: Column, seed: int) -> Column:
+    """The sum of ``draws`` Poisson numbers, each found by inverting the distribution at a draw of its own.
+
+    Such a sum is itself a Poisson number, so a rare source with a huge rate needs no long distribution.
+    """
+    def inverted(u: Column) -> Column:
+        return F.size(F.filter(steps, lambda step: u > step))
+
+    more = F.when(draws > 1, F.aggregate(F.sequence(F.lit(2), draws), F.lit(0), lambda n, k: n + inverted(uniform(seed, draw, k))))
+    return inverted(draw) + F.coalesce(more, F.lit(0))
+
+
 def repetition_rates(docs: DataFrame, source_col: str = "source", weights: dict[str | None, float] | None = None,
                      flattening: float = 0.5, size: float = 1.0) -> DataFrame:
     """Per source, the mean number of copies that brings it to its share of the mixture.
@@ -64,12 +78,13 @@ def mix_sources(docs: DataFrame, key_cols: tuple[str, ...] = ("doc_id", "text"),
     documents, so a source that holds most rows needs no splitting.
     """
     rates = repetition_rates(docs, source_col, weights, flattening, size)
-    steps = broadcast_up_to(10_000, rates.select("_source", poisson_steps(F.col("rate")).alias("_steps")))
+    draws = F.greatest(F.ceil(F.col("rate") / LARGEST_RATE), F.lit(1)).cast("int")
+    steps = broadcast_up_to(10_000, rates.select("_source", draws.alias("_draws"), poisson_steps(F.col("rate") / draws).alias("_steps")))
     columns = [c for c in docs.columns if c.lower() != "copy"]
     # The documents' columns bear numbers until the end, so that none can clash with a column made here.
     drawn = docs.select(*numbered(columns), uniform(seed, *[column(c) for c in key_cols]).alias("_draw"), column(source_col).alias("_own")) \
         .join(steps, F.col("_own").eqNullSafe(F.col("_source"))) \
-        .withColumn("_copies", F.size(F.filter("_steps", lambda step: F.col("_draw") > step)))
+        .withColumn("_copies", poisson_copies(F.col("_draw"), F.col("_steps"), F.col("_draws"), seed))
     repeated = drawn.where("_copies > 0").select(*map(str, range(len(columns))), "_draw",
                                                  F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
     placed = repeated.withColumn("_place", F.xxhash64(F.lit(seed + 1), F.col("_draw"), F.col("copy")))

@@ -13,14 +13,28 @@ from starmart.llm.text import column, named, numbered
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+OTHER_SCRIPT = r"[[\p{L}\p{M}]&&[^\p{IsLatin}]]"
 WINDOW = 8
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of languages in Latin script: English, German, French and Spanish, then Italian,
+# Portuguese, Dutch, Polish, Czech, Romanian, Swedish and Danish, Finnish, Hungarian, Turkish, Indonesian and Vietnamese.
 STOP_WORDS = """
 a an and are as at be by for from in is it of on or that the this to was with
 als auf aus das dem den der des die ein eine für im in ist mit nicht sich und von zu
 au aux ce dans de des du elle en est et il la le les ne pas par pour que qui sur un une
 al con de del el en es la las lo los mi no para por que se su un una y
+di che il per non sono
+não uma com do da os
+het een van niet dat
+nie się na że jest w
+je že v
+și în nu să
+och att det som är på og ikke til
+ja on ei että
+az és hogy egy nem
+bir ve bu için
+yang dan untuk dengan
+và của là có không
 """.split()
 
 # Ratio, least and greatest accepted value (None: unbounded).
@@ -34,13 +48,13 @@ RULES: list[tuple[str, float | None, float | None]] = [
 
 
 def verdict(rules: list[tuple[str, float | None, float | None]], ratios: dict[str, Column]) -> Column:
-    """True if every ratio lies within its bounds."""
+    """True if every ratio lies within its bounds; a NULL ratio breaks no rule."""
     passed = F.lit(True)
     for name, least, most in rules:
         if least is not None:
-            passed = passed & (ratios[name] >= F.lit(least))
+            passed = passed & F.coalesce(ratios[name] >= F.lit(least), F.lit(True))
         if most is not None:
-            passed = passed & (ratios[name] <= F.lit(most))
+            passed = passed & F.coalesce(ratios[name] <= F.lit(most), F.lit(True))
     return passed
 
 
@@ -50,14 +64,14 @@ def total(lengths: Column) -> Column:
 
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the counts that the rules compare: ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``,
-    ``n_dup_lines``, ``n_repeat_words`` and ``n_stop_words`` (all long).
+    ``n_dup_lines``, ``n_repeat_words``, ``n_stop_words`` and ``n_other_script`` (all long).
 
     Words are runs of anything but ASCII white space. ``n_dup_lines`` counts lines with a word that
     equal an earlier one; ``n_repeat_words`` the words that lie in an eight-word window found at
-    least twice in the text. A NULL or empty text has zero everywhere. Input columns with these
+    least twice in the text; ``n_other_script`` the letters of other scripts than Latin. A NULL or empty text has zero everywhere. Input columns with these
     names are replaced.
     """
-    counts = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words"]
+    counts = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_other_script"]
     kept = [c for c in docs.columns if c.lower() not in counts]
     columns = [str(i) for i in range(len(kept))]  # numbers until the end, so that none can clash with a column made here
     text = F.coalesce(column(text_col), F.lit(""))
@@ -78,6 +92,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.filter("_words", lambda w: w.isin(stop))).cast("long").alias("n_stop_words"),
+        (F.length("_text") - F.length(F.regexp_replace("_text", OTHER_SCRIPT, ""))).cast("long").alias("n_other_script"),
         windows.alias("_windows"))
     pairs = F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
     ordered = hashed.withColumn("_ordered", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"),
@@ -98,13 +113,16 @@ def apply_rules(docs: DataFrame, text_col: str = "text",
                 rules: list[tuple[str, float | None, float | None]] = RULES) -> DataFrame:
     """Add the counts of :func:`measure` and ``passed``: whether the text satisfies every rule.
 
-    A text without words fails.
+    A text without words fails. The rules on stop words and on the length of words say nothing about
+    texts that are mostly in another script than Latin: the stop words are Latin, and some scripts
+    have no blanks between words.
     """
+    latin = 2 * F.col("n_other_script") <= F.col("word_chars")
     words = F.greatest(F.col("n_words"), F.lit(1))
     ratios = {
-        "mean_word_length": F.col("word_chars") / words,
+        "mean_word_length": F.when(latin, F.col("word_chars") / words),
         "symbols_per_word": F.col("n_symbols") / words,
-        "stop_word_ratio": F.col("n_stop_words") / words,
+        "stop_word_ratio": F.when(latin, F.col("n_stop_words") / words),
         "repeated_line_ratio": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
         "repeated_word_ratio": F.col("n_repeat_words") / words,
     }

@@ -74,6 +74,13 @@ def test_sources_reach_their_weights(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_rare_source_is_repeated_very_often(spark):
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.when(F.col("id") < 3, "rare").otherwise("common").alias("source"))
+    copies = [r["count"] for r in mixing.mix_sources(docs, weights={"rare": 1, "common": 0}).groupBy("doc_id").count().collect()]
+    rate = 100_000 / 3
+    assert len(copies) == 3 and all(abs(n - rate) < 6 * rate ** 0.5 for n in copies) and len(set(copies)) > 1
+
+
 def test_toxicity_chain_learns_both_categories(spark):
     # Made-up labels: every third text holds the word that makes it rude, every sixth also a threat.
     rows = [(i, f"some words number {i % 7} " + ("grumblefoo " if i % 3 == 0 else "") + ("menacebar" if i % 6 == 0 else "")) for i in range(400)]

@@ -47,6 +47,18 @@ def test_quality_counts_equal_a_plain_count(spark):
             (len(words), sum(map(len, words)), len(covered), len(lines) - len(set(lines)), len(re.findall(r"[#*$%&|<>]", text)))
 
 
+def test_clean_texts_of_many_languages_pass(spark):
+    clean = [
+        "The weather was good and they went to the sea with their friends.", "Погода была хорошая, и они поехали на море со своими друзьями.",
+        "天气很好，他们和朋友们一起去了海边，晚上才回到城里的家中。", "อากาศดีและพวกเขาไปทะเลกับเพื่อนๆของพวกเขาในวันหยุด",
+        "मौसम अच्छा था और वे अपने दोस्तों के साथ समुद्र तट पर गए।", "Pogoda była dobra i pojechali na plażę, a potem nie wrócili do domu.",
+        "Hava güzeldi ve arkadaşları ile bir hafta için denize gittiler.", "Cuaca baik dan mereka pergi ke laut dengan teman yang lama."]
+    # Made-up rubbish: names without a sentence, letters without blanks, symbols, and a repeated line in another script.
+    bad = ["Katalog Produkt Nummer Preis Farbe", "abcdefghij" * 9 + " the", "## ** $$ the || %%", "море\n" * 9]
+    found = {r["doc_id"]: r["passed"] for r in quality.apply_rules(texts(spark, [*enumerate(clean + bad)])).collect()}
+    assert found == {i: i < len(clean) for i in range(len(clean + bad))}
+
+
 ENGLISH, GERMAN = "the weather was good and they went to the sea with their friends ", "das wetter war gut und sie gingen mit ihren freunden an die see "
 
 
