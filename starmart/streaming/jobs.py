@@ -28,8 +28,13 @@ from starmart.sources.tables import TableStore, _Fs, fresh_dir
 
 def stream_source(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                   files_per_batch: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files in ``folder`` (optionally only names matching ``glob``)."""
+    """A streaming read of the Parquet files in ``folder`` (optionally only names matching ``glob``).
+
+    ``glob`` may also name a table that is a folder of part files.
+    """
     r = spark.readStream.schema(schema)
+    if glob in _Fs(spark).list_names(folder):
+        folder, glob = f"{folder.rstrip('/')}/{glob}", None
     if glob:
         r = r.option("pathGlobFilter", glob)
     if files_per_batch:

@@ -100,3 +100,15 @@ def test_enrich_exports_left_join(spark, odd_tables):
         dim.where("id IS NOT NULL").select("id", "title", "orig_language"), "id", "left").select(
         *feed.FEED_COLUMNS, "title", "orig_language")
     assert rows(got.toPandas()) == rows(want.toPandas())
+
+
+@pytest.mark.parametrize("job", [streaming.stream_dedup_exports, streaming.stream_latest_measures, streaming.stream_movie_status_history])
+def test_a_table_may_be_a_folder_of_part_files(spark, odd_tables, scratch, job):
+    exports = odd_tables[1].select(*feed.FEED_COLUMNS)
+    exports.coalesce(1).write.parquet(f"{scratch}/one")
+    part = next(f for f in os.listdir(f"{scratch}/one") if f.startswith("part-"))
+    os.makedirs(f"{scratch}/file")
+    os.link(f"{scratch}/one/{part}", f"{scratch}/file/movie_exports.parquet")
+    exports.repartition(3).write.parquet(f"{scratch}/folder/movie_exports.parquet")
+    got = rows(job(spark, f"{scratch}/folder").toPandas())
+    assert got and got == rows(job(spark, f"{scratch}/file").toPandas())
