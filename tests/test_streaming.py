@@ -112,3 +112,10 @@ def test_a_table_may_be_a_folder_of_part_files(spark, odd_tables, scratch, job):
     exports.repartition(3).write.parquet(f"{scratch}/folder/movie_exports.parquet")
     got = rows(job(spark, f"{scratch}/folder").toPandas())
     assert got and got == rows(job(spark, f"{scratch}/file").toPandas())
+
+
+def test_streamed_movies_may_be_a_folder_of_part_files(spark, odd_tables, scratch):
+    movies, _, _ = odd_tables
+    movies.repartition(3).write.parquet(f"{scratch}/movies.parquet")
+    want = streaming.dimension_tokens(models.merge_movie_records(movies))
+    assert rows(streaming.stream_dimension_tokens(spark, scratch).toPandas()) == rows(want.toPandas())
