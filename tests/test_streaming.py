@@ -119,3 +119,10 @@ def test_streamed_movies_may_be_a_folder_of_part_files(spark, odd_tables, scratc
     movies.repartition(3).write.parquet(f"{scratch}/movies.parquet")
     want = streaming.dimension_tokens(models.merge_movie_records(movies))
     assert rows(streaming.stream_dimension_tokens(spark, scratch).toPandas()) == rows(want.toPandas())
+
+
+def test_enriched_exports_may_come_from_folders_of_part_files(spark, odd_tables, scratch):
+    for name, table in zip(("movies", "movie_exports", "languages"), odd_tables):
+        table.repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    got = streaming.stream_enrich_exports_job(spark, scratch)
+    assert rows(got.select(*feed.FEED_COLUMNS).toPandas()) == rows(odd_tables[1].select(*feed.FEED_COLUMNS).toPandas())
