@@ -263,3 +263,12 @@ def test_exact_quantile_matches_sorting(spark):
             lo, hi = int(math.floor(pos)), int(math.ceil(pos))
             want = xs[lo] + (xs[hi] - xs[lo]) * (pos - lo)
             assert math.isclose(got[g], want, rel_tol=1e-12, abs_tol=1e-12), (g, p)
+
+
+def test_sets_are_not_sent_whole_to_join_near_duplicates(spark):
+    from starmart.operators.similarity import minhash_near_duplicates
+
+    docs = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b"]), (3, ["c"])], "id long, sh array<string>")
+    pairs = minhash_near_duplicates(docs, "id", "sh")
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2, 1.0)]
