@@ -104,3 +104,10 @@ def test_actor_distance_equals_a_plain_search(spark):
         last, distance = {q for p in last for q in links[p] if expected[q] is None}, distance + 1
     assert found == expected
     assert discovery.actor_distance(movies(spark, [{"id": 1}]).where(F.lit(False))).count() == 0
+
+
+def test_sets_are_not_sent_whole_to_compare_overviews(spark):
+    sets = spark.createDataFrame([("a", [1, 2], 1), ("b", [2, 3, 4], 2), ("c", [1, 2, 3], 3)], "set string, tokens array<long>, least long")
+    pairs = partners.similar_pairs(sets, sets)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(r["a"], r["b"]) for r in pairs.where("a < b").collect()} == {("a", "c"), ("b", "c")}
