@@ -66,16 +66,21 @@ def popularity_spikes(exports: DataFrame, factor: float = 2.0) -> DataFrame:
 def daily_popularity_chart(exports: DataFrame, places: int = 100) -> DataFrame:
     """The most popular movies of every calendar day, with their rank the day before and their days on the chart.
 
-    A movie keeps its latest popularity over days without an export. Spreading it over those days is
-    narrow, and each task passes on ``places`` rows per day at most.
+    A movie keeps its latest popularity over days without an export. The last place among a day's own
+    exports bounds the chart from below, so only rows that reach it are ranked.
     """
     last = exports.agg(F.max("export_day")).first()[0]
     known = exports.where(F.col("popularity").isNotNull() & ~F.isnan("popularity")).groupBy("id", "export_day") \
         .agg(F.max(F.struct("loaded_at", "popularity"))["popularity"].alias("popularity"))
-    by_id = Window.partitionBy("id")
+    by_id, by_place = Window.partitionBy("id"), (F.desc("popularity"), "id")
     until = F.coalesce(F.date_sub(F.lead("export_day").over(by_id.orderBy("export_day")), 1), F.lit(last).cast("date"))
-    held = known.withColumn("_until", until).select("id", "popularity", F.explode(F.sequence("export_day", "_until")).alias("day"))
-    chart = held.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(F.desc("popularity"), "id"))).where(F.col("rank") <= places)
+    held = known.withColumn("_until", until).checkpoint()
+    exported = held.withColumn("_place", F.row_number().over(Window.partitionBy("export_day").orderBy(*by_place)))
+    least = exported.where(F.col("_place") <= places).groupBy(F.col("export_day").alias("day")) \
+        .agg(F.when(F.count(F.lit(1)) == places, F.min("popularity")).alias("_least"))  # one row per calendar day
+    spread = held.select("id", "popularity", F.explode(F.sequence("export_day", "_until")).alias("day")) \
+        .join(F.broadcast(least), "day", "left").where(F.col("_least").isNull() | (F.col("popularity") >= F.col("_least")))
+    chart = spread.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(*by_place))).where(F.col("rank") <= places)
     days = by_id.orderBy("day")
     return chart.select("day", "rank", "id", "popularity",
                         F.when(F.lag("day").over(days) == F.date_sub("day", 1), F.lag("rank").over(days)).alias("previous_rank"),

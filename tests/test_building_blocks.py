@@ -100,6 +100,20 @@ def test_chart_carries_popularity_over_days_without_an_export(spark):
     assert feed.daily_popularity_chart(chart.limit(0).selectExpr("id", "day as export_day", "now() as loaded_at", "popularity")).count() == 0
 
 
+def test_chart_ranks_only_rows_that_can_reach_it(spark):
+    # Made-up feed: 40 movies exported once on the first day, and ten of them with high figures each day after.
+    start, seen = dt.date(2024, 1, 1), dt.datetime(2024, 2, 1)
+    rows = [(i, start, seen, float(i % 7)) for i in range(40)] \
+        + [(i, start + dt.timedelta(d), seen, float(20 + (i * d) % 5)) for d in range(1, 20) for i in range(10)]
+    chart = feed.daily_popularity_chart(spark.createDataFrame(rows, "id long, export_day date, loaded_at timestamp, popularity double"), places=3)
+    for d in range(20):
+        now = {i: p for i, day, _, p in rows if day <= start + dt.timedelta(d)}
+        best = sorted(now.items(), key=lambda x: (-x[1], x[0]))[:3]
+        assert [(r["id"], r["popularity"]) for r in chart.where(F.col("day") == start + dt.timedelta(d)).orderBy("rank").collect()] == best
+    plan = chart._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("WindowGroupLimit") < plan.index("_least") < plan.index("Generate explode(sequence")
+
+
 def test_spellings_share_the_most_frequent_name(spark):
     # Made-up names: two spellings on one movie count it once; an accent makes another name.
     pairs = [(1, "Ann Example"), (2, "Ann Example"), (2, "ann  example "), (3, "ANN EXAMPLE"), (4, "Änn Example"), (4, "A\u0308nn Example"), (5, "")]
