@@ -237,3 +237,13 @@ def test_replace_table_writes_bounded_files(spark):
         path = path[len("file:"):]
     counts = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{path}/*.parquet")]
     assert sum(counts) == 1000 and max(counts) <= 120 and len(counts) >= 9
+
+
+def test_stored_tables_take_little_space_for_repeated_texts(spark, scratch):
+    # Made-up texts, each on many rows in a row, as where a movie's lists are spread over rows.
+    texts = spark.range(0, 2000, 1, 2).select(F.concat_ws(" ", *[F.sha2((F.col("id") * 40 + i).cast("string"), 512) for i in range(20)]).alias("text"))
+    rows = texts.withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(20))))
+    stored = TableStore(spark, scratch).write("texts", rows)
+    assert stored.count() == 40_000
+    size = sum(os.path.getsize(f.removeprefix("file://")) for f in stored.inputFiles())
+    assert size < 2000 * 2600  # each text about once
