@@ -5,6 +5,8 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +76,24 @@ def test_languages_are_labelled_by_span(spark):
     assert language_id.identify(texts(spark, rows), nothing).where("lang_pred = 'und'").count() == 5
 
 
+def test_letter_sequences_of_few_words_are_held_at_once(monkeypatch):
+    words = pa.array([f"word{i}" for i in range(40_000)] + ["x" * 200_000, "море", ""])
+    model = language_id.Model(["en", "ru"], np.random.default_rng(0).normal(size=(language_id.BUCKETS, 2)).astype(np.float32),
+                              np.ones((len(language_id.NAMES), 2), bool))
+    held, letters_of = [], language_id.letters_of
+
+    def watched(some):
+        held.append((len(some), sum(map(len, some.to_pylist()))))
+        return letters_of(some)
+
+    monkeypatch.setattr(language_id, "letters_of", watched)
+    in_pieces = language_id.word_scores(model, words)
+    assert all(n == 1 or size <= 1 << 17 for n, size in held)
+    monkeypatch.setattr(language_id, "WORD_BYTES", 1 << 30)
+    for some, whole in zip(in_pieces, language_id.word_scores(model, words), strict=True):
+        assert np.array_equal(some, whole)
+
+
 def test_language_model_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 3)  # so that most words take the join
     training, rows = [(0, ENGLISH * 3), (1, None), (2, ENGLISH)], [(0, ENGLISH), (1, "zq xv " * 10), (2, None), (3, "The")]
