@@ -101,3 +101,11 @@ def test_personal_data_without_anything_to_learn_from(spark):
         redactor = pii.train(some)
         assert redactor.score is None
         assert all(r["pii_spans"] == [] for r in pii.find_spans(some, redactor).collect())
+
+
+def test_personal_data_is_learned_from_all_texts(spark):
+    texts = [(i, f"write to person{i}@example.org") for i in range(12_000)]  # made-up addresses
+    found = pii.examples(spark.createDataFrame(texts, "doc_id long, text string"), "text")
+    good, bad = pii.rewritten(pii.EMAIL, F.lit(""))
+    totals = {r["label"]: r["n"] for r in found.groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    assert totals == {1.0: len(good) * len(texts), 0.0: len(bad) * len(texts)}
