@@ -2,12 +2,14 @@
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators.similarity import most_similar_sets
 from starmart.plans import discovery, feed, jobs, learning, models
 from tests.conftest import data_root
 
@@ -272,3 +274,17 @@ def test_sets_are_not_sent_whole_to_join_near_duplicates(spark):
     pairs = minhash_near_duplicates(docs, "id", "sh")
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in pairs.collect()] == [(1, 2, 1.0)]
+
+
+def test_most_similar_sets_over_several_blocks(spark):
+    """Copies, ties, and more than 64 common tokens, each pair of blocks compared apart."""
+    rng = random.Random(5)
+    sets = {i: set(rng.sample(range(90), rng.randint(1, 12))) for i in range(300)} | {i: {1, 2, 3} for i in range(300, 320)}
+    rows = spark.createDataFrame([(i, [str(t) for t in s]) for i, s in sets.items()], "id long, tokens array<string>")
+    found = {(r["id"], r["rank"]): (r["other"], r["shared"], r["similarity"])
+             for r in most_similar_sets(rows, 4, common_over=0, block_rows=40).collect()}
+    expected = {}
+    for i, a in sets.items():
+        scored = sorted((-len(a & b) / len(a | b), j, len(a & b)) for j, b in sets.items() if j != i and a & b)
+        expected |= {(i, rank): (j, shared, -score) for rank, (score, j, shared) in enumerate(scored[:4], 1)}
+    assert found == expected
