@@ -4,7 +4,7 @@ import tracemalloc
 
 import pyarrow as pa
 
-from starmart.llm import similar_sets
+from starmart.llm import language_model, similar_sets
 
 
 def most_held(monkeypatch, docs, build):
@@ -33,3 +33,8 @@ def most_held(monkeypatch, docs, build):
 def test_few_texts_are_cut_into_shingles_at_once(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "one text of a few words")], "doc_id long, text string")
     assert most_held(monkeypatch, docs, lambda d: similar_sets.prefixes(d, "doc_id", "text", 5, 80)) < 100
+
+
+def test_few_texts_are_scored_at_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "one text of a few words")], "doc_id long, text string")
+    assert most_held(monkeypatch, docs, lambda d: language_model.score(d, d, keep=[])) < 180
