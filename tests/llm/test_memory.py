@@ -1,10 +1,11 @@
-"""How much the corpus operators hold in memory while they read many texts."""
+"""How much the corpus operators hold in memory, and do again, while they read many texts."""
 
+import os
 import tracemalloc
 
 import pyarrow as pa
 
-from starmart.llm import language_model, similar_sets
+from starmart.llm import bpe, language_model, similar_sets
 
 
 def most_held(monkeypatch, docs, build):
@@ -38,3 +39,13 @@ def test_few_texts_are_cut_into_shingles_at_once(spark, monkeypatch):
 def test_few_texts_are_scored_at_once(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "one text of a few words")], "doc_id long, text string")
     assert most_held(monkeypatch, docs, lambda d: language_model.score(d, d, keep=[])) < 180
+
+
+def test_a_word_of_many_texts_is_cut_once(monkeypatch):
+    encoder, cut = bpe.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+    usual = encoder.cut
+    monkeypatch.setattr(encoder, "cut", lambda word: cut.append(word) or usual(word))
+    first = encoder.encode(["Hello,", "world."])
+    again = encoder.encode(["world.", "Hello,", "again"])
+    assert cut == ["Hello,", "world.", "again"]
+    assert again[1][:again[0][2]].tolist() == [*first[1][first[0][1]:], *first[1][:first[0][1]]]
